@@ -29,7 +29,7 @@ from changeyard.plans.warehouse import (LEVY_ARCHIVE_TABLE, LEVY_TOPIC_TABLE, PA
 from changeyard.sources.messages import landed_message_stream
 from changeyard.sources.tables import read_table
 from changeyard.streaming import processors as P
-from changeyard.streaming.runner import run_available, run_until_idle, use_rocksdb_state
+from changeyard.streaming.runner import run_available, use_rocksdb_state
 from changeyard.streaming.sinks import BatchLog, SnapshotTable
 from changeyard.workspace import run_folder
 
@@ -108,8 +108,7 @@ def detail_changes(levy_messages: DataFrame, payer_messages: DataFrame, levy_arc
     fetched = first_seen.join(history, "reg_id").select(*TAGGED.names)
     records = live.select(*TAGGED.names).unionByName(fetched).mapInPandas(_local_top, TAGGED)
     return records.groupBy("reg_id").transformWithState(
-        P.LatestVersionJoin(emit="detail", ttl_ms=ttl_ms), DETAIL_CHANGE, "Append",
-        "ProcessingTime" if ttl_ms else "None")
+        P.LatestVersionJoin(emit="detail", ttl_ms=ttl_ms), DETAIL_CHANGE, "Append", "None")
 
 
 def latest_levy_changes(levy_messages: DataFrame) -> DataFrame:
@@ -158,10 +157,7 @@ def run_detail_stream(spark: SparkSession, folder: str, run: str, ttl_ms: int |
     log = BatchLog(f"{run}/detail_changes", DETAIL_CHANGE)
     writer = (changes.writeStream.foreachBatch(log.writer())
               .option("checkpointLocation", f"{run}/checkpoints/detail"))
-    if ttl_ms:
-        run_until_idle(writer)
-    else:
-        run_available(writer)
+    run_available(writer)
     return log
 
 

@@ -10,6 +10,7 @@ batch answer over everything read so far, whatever the batching.
 from __future__ import annotations
 
 import json
+import time
 from collections import Counter
 from collections.abc import Iterator
 from decimal import Decimal
@@ -75,7 +76,9 @@ class LatestVersionJoin(StatefulProcessor):
     record and a live levy record. ``emit="levy"`` emits the live levy
     records themselves: ``tax_amount, item_code, levy_id, reg_id, etl_date,
     op, seq, change``. With ``ttl_ms`` a registration's state is forgotten
-    after that long without an update.
+    once it has gone that long without an update: when the registration
+    comes back, it starts afresh from what arrives (its history is fetched
+    again upstream), and nothing is withdrawn for the forgotten rows.
     """
 
     def __init__(self, emit: str = "detail", ttl_ms: int | None = None):
@@ -86,9 +89,10 @@ class LatestVersionJoin(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = {
-            LEVY_SIDE: handle.getValueState("levy_top", _TOP_SCHEMA, self.ttl_ms),
-            PAYER_SIDE: handle.getValueState("payer_top", _TOP_SCHEMA, self.ttl_ms),
+            LEVY_SIDE: handle.getValueState("levy_top", _TOP_SCHEMA),
+            PAYER_SIDE: handle.getValueState("payer_top", _TOP_SCHEMA),
         }
+        self.updated_at = handle.getValueState("updated_at", "ms long")
 
     def _load(self, side: str):
         st = self.state[side]
@@ -112,6 +116,12 @@ class LatestVersionJoin(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         reg_id = key[0]
+        now = int(time.time() * 1000)
+        if self.ttl_ms is not None:
+            if self.updated_at.exists() and now - self.updated_at.get()[0] > self.ttl_ms:
+                for st in self.state.values():
+                    st.clear()
+            self.updated_at.update((now,))
         old = {s: self._load(s) for s in (LEVY_SIDE, PAYER_SIDE)}
         new = dict(old)
         for r in rows:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 from collections import Counter
@@ -44,6 +45,8 @@ def spark():
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, Decimal):
         return v.normalize() if v == v.to_integral_value() else v.quantize(Decimal("0.01"))
     if isinstance(v, float) and v.is_integer():
