@@ -107,23 +107,33 @@ def rejected(decoded: DataFrame) -> DataFrame:
             .select("topic", "kafka_partition", "msg_offset", "value", "reason"))
 
 
-def decode_by_schema(lines: DataFrame, columns: Mapping[str, str], value_col: str = "value") -> DataFrame:
+def decode_by_schema(lines: DataFrame, columns: Mapping[str, str], value_col: str = "value",
+                     strict: bool = False) -> DataFrame:
     """Decode comma-separated lines by an ordered map of column name to type name.
 
     Field ``i`` fills column ``i``; fields beyond the map are ignored. A string
     column takes its field exactly; any other column takes its trimmed field
     cast to that type, or NULL when the field is missing or not of that type.
-    No line is rejected; lines whose value is NULL are skipped.
+    Lines whose value is NULL are skipped. Otherwise no line is rejected,
+    unless ``strict``: then lines that are empty, have fewer fields than the
+    map or hold a typed field not of its type are left out.
     """
     parts = split_fields(F.col(value_col))
-    cols = []
+    cols, typed = [], []
     for i, (name, type_name) in enumerate(columns.items()):
         t = type_name.strip().lower()
         if t in _STRING_TYPES:
             cols.append(field(parts, i).alias(name))
         else:
-            cols.append(number(parts, i, t).alias(name))
-    return lines.where(F.col(value_col).isNotNull()).select(*cols)
+            c = number(parts, i, t)
+            typed.append(c)
+            cols.append(c.alias(name))
+    keep = F.col(value_col).isNotNull()
+    if strict:
+        keep = keep & (F.col(value_col) != "") & (F.size(parts) >= len(columns))
+        for c in typed:
+            keep = keep & c.isNotNull()
+    return lines.where(keep).select(*cols)
 
 
 def decode_orders(lines: DataFrame, on_error: str = "fail", value_col: str = "value") -> DataFrame:

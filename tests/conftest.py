@@ -21,10 +21,7 @@ def data_root() -> str:
 
 
 def table_folder(scale: str) -> str:
-    """Folder of one scale (``sf0.001``, ``sf0.01``, ``sf0.1``) or of the odd copy."""
-    if scale == "odd":
-        return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-            if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    """Folder of one scale (``sf0.001``, ``sf0.01``, ``sf0.1``) or of the ``odd`` copy."""
     return os.path.join(data_root(), scale)
 
 
