@@ -42,7 +42,13 @@ def fetch_history(history: DataFrame, probe: DataFrame, on: Sequence[str] = ("re
 
 
 def backfill(live: DataFrame, history: DataFrame, probe: DataFrame,
-             on: Sequence[str] = ("reg_id",)) -> DataFrame:
-    """Live records united with the history of the probe keys; identical records once."""
+             on: Sequence[str] = ("reg_id",), dedupe: bool = True) -> DataFrame:
+    """Live records united with the history of the probe keys; identical records once.
+
+    With ``dedupe=False`` copies stay. A consumer that de-duplicates later
+    anyway (the latest-version rule does, after its per-key limit) saves a
+    shuffle of the whole log on all columns that way.
+    """
     cols = live.columns
-    return live.unionByName(fetch_history(history, probe, on).select(*cols)).distinct()
+    log = live.unionByName(fetch_history(history, probe, on).select(*cols))
+    return log.distinct() if dedupe else log

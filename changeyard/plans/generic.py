@@ -62,7 +62,7 @@ def change_join(left: ChangeSide, right: ChangeSide, on: Sequence[str], policy:
         raise ValueError(f"unknown backfill policy {policy!r}")
 
     def side_latest(s: ChangeSide, probe: DataFrame) -> DataFrame:
-        log = s.live.distinct() if s.history is None else lookup.backfill(s.live, s.history, probe, on=on)
+        log = s.live if s.history is None else lookup.backfill(s.live, s.history, probe, on=on, dedupe=False)
         return latest_versions(log, list(s.version_key), seq=s.seq, op=s.op)
 
     lt = side_latest(left, probe_left).alias("l")
@@ -93,9 +93,8 @@ def run_job_descriptions(tables: Mapping[str, Mapping[str, str]], key_map: Mappi
     """One change join per node of a job graph, as ``{node: DataFrame}``.
 
     ``tables``: ``{table: {column: type}}`` in field order.
-    ``key_map``: ``{table: {"table": history table of the partner side... , "col": [join columns]}}``;
-    here each table names its own history table under ``"history"`` and its
-    join columns under ``"col"``; ``"version_key"`` defaults to the join columns.
+    ``key_map``: ``{table: {"history": its history table, "col": [join columns],
+    "version_key": [columns]}}``; the version key defaults to the join columns.
     ``graph``: ``{node: {"op": "join", "input": [{"type": "topic"|"table", "topic": table}, ...],
     "select": {output: "table.column"}}}``.
     ``read(kind, name)`` returns the lines of a topic (``kind="topic"``, a

@@ -70,8 +70,8 @@ def join_detail(payer_latest: DataFrame, levy_latest: DataFrame) -> DataFrame:
             .select(*S.DETAIL_COLUMNS))
 
 
-def backfilled_sides(inputs: CdcInputs, policy: str = TOUCHED) -> tuple[DataFrame, DataFrame]:
-    """The levy and payer logs after backfill, identical records once.
+def backfilled_sides(inputs: CdcInputs, policy: str = TOUCHED, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The levy and payer logs after backfill, identical records once (copies kept without ``dedupe``).
 
     ``touched``: both sides get the archived history of every registration
     in either live topic. ``unmatched``: a side gets its archived history
@@ -87,8 +87,8 @@ def backfilled_sides(inputs: CdcInputs, policy: str = TOUCHED) -> tuple[DataFram
         levy_probe = payer_keys.join(levy_keys, "reg_id", "left_anti")
     else:
         raise ValueError(f"unknown backfill policy {policy!r}")
-    levy_log = lookup.backfill(levy_live, inputs.levy_archive, levy_probe)
-    payer_log = lookup.backfill(payer_live, inputs.payer_archive, payer_probe)
+    levy_log = lookup.backfill(levy_live, inputs.levy_archive, levy_probe, dedupe=dedupe)
+    payer_log = lookup.backfill(payer_live, inputs.payer_archive, payer_probe, dedupe=dedupe)
     return levy_log, payer_log
 
 
@@ -102,7 +102,8 @@ def levy_detail(inputs: CdcInputs, policy: str = TOUCHED,
     """
     if "reg_id" not in levy_version_key:
         raise ValueError("the levy version key must include the join key reg_id")
-    levy_log, payer_log = backfilled_sides(inputs, policy)
+    # The latest-version rule de-duplicates its survivors, so the logs keep their copies here.
+    levy_log, payer_log = backfilled_sides(inputs, policy, dedupe=False)
     return join_detail(latest_versions(payer_log, ["reg_id"]), latest_versions(levy_log, list(levy_version_key)))
 
 
