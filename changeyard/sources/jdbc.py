@@ -66,3 +66,57 @@ def append_changelog_jdbc(batch: DataFrame, batch_id: int, url: str, table: str,
         writer = writer.option(k, v)
     writer.save()
     return True
+
+
+def publish_changelog_jdbc(batch: DataFrame, batch_id: int, url: str, table: str, staging_table: str,
+                           properties: Mapping[str, str] | None = None, batch_size: int = 10000) -> bool:
+    """Stage one micro-batch, check it, and publish it to ``table`` in one database transaction.
+
+    The rows (with ``batch_id`` as last column) are first written in
+    parallel to ``staging_table``. The driver then opens one connection and,
+    in a single transaction, checks that the batch id is not yet published
+    and that the staged row count is the batch's, copies the staged rows
+    into ``table`` and removes them from staging. A replayed micro-batch is
+    thus stored once, and a half-written one never becomes visible.
+    Returns whether the batch was published.
+    """
+    spark = batch.sparkSession
+    rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    rows.persist()
+    try:
+        expected = rows.count()
+        writer = (rows.write.format("jdbc").option("url", url).option("dbtable", staging_table)
+                  .option("batchsize", batch_size).mode("append"))
+        for k, v in (properties or {}).items():
+            writer = writer.option(k, v)
+        writer.save()
+    finally:
+        rows.unpersist()
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in (properties or {}).items():
+        props.setProperty(k, v)
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        conn.setAutoCommit(False)
+        st = conn.createStatement()
+        done = st.executeQuery(f"SELECT COUNT(*) FROM {table} WHERE batch_id = {int(batch_id)}")
+        done.next()
+        if done.getLong(1) > 0:
+            st.executeUpdate(f"DELETE FROM {staging_table} WHERE batch_id = {int(batch_id)}")
+            conn.commit()
+            return False
+        staged = st.executeQuery(f"SELECT COUNT(*) FROM {staging_table} WHERE batch_id = {int(batch_id)}")
+        staged.next()
+        if staged.getLong(1) != expected:
+            conn.rollback()
+            raise RuntimeError(f"batch {batch_id}: staged {staged.getLong(1)} rows, expected {expected}")
+        st.executeUpdate(f"INSERT INTO {table} SELECT * FROM {staging_table} WHERE batch_id = {int(batch_id)}")
+        st.executeUpdate(f"DELETE FROM {staging_table} WHERE batch_id = {int(batch_id)}")
+        conn.commit()
+        return True
+    except Exception:
+        conn.rollback()
+        raise
+    finally:
+        conn.close()

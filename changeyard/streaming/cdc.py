@@ -301,3 +301,28 @@ def cdc_typed_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     run_available(ingest_messages(levy_msgs, payer_msgs).writeStream.foreachBatch(tables.write)
                   .option("checkpointLocation", f"{run}/checkpoints/typed"))
     return tables.levy.read(spark).drop("batch_id")
+
+
+def detail_to_database(spark: SparkSession, folder: str, run: str, url: str, table: str, staging_table: str,
+                       properties: dict[str, str] | None = None) -> None:
+    """Stream the detail changelog into a database table, insert only, each micro-batch once.
+
+    Rows are ``taxpayer_id, reg_id, tax_amount, levy_id, item_code, change,
+    batch_id``. Each micro-batch is staged, checked and published in one
+    transaction that skips a batch id already stored.
+    """
+    from changeyard.sources.jdbc import publish_changelog_jdbc
+    use_rocksdb_state(spark)
+    levy_msgs, payer_msgs = _topic_streams(spark, folder)
+    changes = detail_changes(levy_msgs, payer_msgs, *_archives(spark, folder))
+    run_available(changes.writeStream.foreachBatch(
+        lambda df, bid: publish_changelog_jdbc(df, bid, url, table, staging_table, properties))
+        .option("checkpointLocation", f"{run}/checkpoints/detail_jdbc"))
+
+
+def totals_to_database(spark: SparkSession, detail_log: BatchLog, run: str, url: str, table: str,
+                       staging_table: str, properties: dict[str, str] | None = None) -> None:
+    """Stream the totals changelog (``taxpayer_id, tax_amount, change, batch_id``) into a database table."""
+    from changeyard.sources.jdbc import publish_changelog_jdbc
+    run_total_stream(spark, detail_log, run,
+                     lambda df, bid: publish_changelog_jdbc(df, bid, url, table, staging_table, properties))
