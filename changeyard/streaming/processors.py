@@ -95,10 +95,9 @@ class LatestVersionJoin(StatefulProcessor):
         self.updated_at = handle.getValueState("updated_at", "ms long")
 
     def _load(self, side: str):
-        st = self.state[side]
-        if not st.exists():
+        v = self.state[side].get()
+        if v is None:
             return None
-        v = st.get()
         return v[0], _decode(side, v[1])
 
     def _output(self, reg_id, levy, payer) -> Counter:
@@ -118,7 +117,8 @@ class LatestVersionJoin(StatefulProcessor):
         reg_id = key[0]
         now = int(time.time() * 1000)
         if self.ttl_ms is not None:
-            if self.updated_at.exists() and now - self.updated_at.get()[0] > self.ttl_ms:
+            last = self.updated_at.get()
+            if last is not None and now - last[0] > self.ttl_ms:
                 for st in self.state.values():
                     st.clear()
             self.updated_at.update((now,))
@@ -162,12 +162,13 @@ class PendingOrphans(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         reg_id = key[0]
-        if self.seen.exists():
+        if self.seen.get() is not None:
             return
         pending = set()
-        if self.pending.exists():
+        stored = self.pending.get()
+        if stored is not None:
             pending = {(None if r[0] is None else Decimal(r[0]),) + tuple(r[1:5])
-                       + (None if r[5] is None else int(r[5]),) for r in json.loads(self.pending.get()[0])}
+                       + (None if r[5] is None else int(r[5]),) for r in json.loads(stored[0])}
         arrived, partner = set(), False
         for r in rows:
             if r["side"] == PAYER_SIDE:
@@ -213,8 +214,8 @@ class RetractingSum(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         n_rows, n_vals, total = 0, 0, Decimal(0)
-        if self.acc.exists():
-            a = self.acc.get()
+        a = self.acc.get()
+        if a is not None:
             n_rows, n_vals, total = a[0], a[1], Decimal(a[2])
         before = (n_rows > 0, total if n_vals > 0 else None)
         for r in rows:
@@ -254,8 +255,8 @@ class PairCounter(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         b_old, a_old = 0, {}
-        if self.counts.exists():
-            c = self.counts.get()
+        c = self.counts.get()
+        if c is not None:
             b_old = c[0]
             a_old = {None if k == "" else int(k): v for k, v in json.loads(c[1]).items()}
         b_new, a_new = 0, Counter()
