@@ -7,7 +7,6 @@ survive the loss of an executor. Each run gets a fresh sub-folder.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,16 +16,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). A local-mode session without one gets a scratch folder of its
-    own; on a cluster the setting is required, since a folder on one
-    machine would not survive the loss of that machine.
+    folder). A session without one uses a folder of the warehouse, which
+    the driver and all executors share as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="changeyard-"))
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
