@@ -15,9 +15,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces that a worker remembers; later ones are encoded each time they come up.
-REMEMBERED = 800_000
+REMEMBERED = 1_200_000
 
-_UNEVEN_SPACE = re.compile(r"\s[ ]|[ ]\s|^[ ]|[ ]$")
 _PIECE_BORDER = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -33,17 +32,16 @@ class TextEncoder:
         size = self.library.get_vocab_size()
         self._opens_piece = np.zeros(size, bool)
         self._opens_piece[[i for token, i in self.library.get_vocab().items() if token.startswith("Ġ")]] = True
-        self._known: dict[str, bytes] = {}
+        self._known: dict[str, bytes | None] = {}
 
     def _direct(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
-    def _look_up(self, pieces: set[str]) -> dict[str, bytes]:
-        """Ids of ``pieces`` (each follows a space), asked from the library in long runs."""
-        plain = [p for p in pieces if " " not in p]
-        found = {p: self._direct(" " + p) for p in pieces if " " in p}
-        runs = [plain[i:i + 200] for i in range(0, len(plain), 200)]
-        texts = ["".join([" " + p for p in run]) for run in runs]
+    def _look_up(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of ``pieces`` without spaces, each after a space, asked from the library in long runs."""
+        found: dict[str, bytes] = {}
+        runs = [pieces[i:i + 200] for i in range(0, len(pieces), 200)]
+        texts = [" " + " ".join(run) for run in runs]
         for run, encoded in zip(runs, self.library.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(encoded.ids, np.uint32)
             data, borders = ids.tobytes(), (np.flatnonzero(self._opens_piece[ids]) * 4).tolist()
@@ -51,17 +49,28 @@ class TextEncoder:
             found.update(zip(run, [data[a:b] for a, b in zip(borders, borders[1:])]))
         return found
 
+    def _uneven(self, text: str) -> bytes:
+        """Ids of a text in which some spaces have white space or nothing beside them."""
+        head, *rest = _PIECE_BORDER.split(text)
+        return b"".join([self._direct(head), *(self._known.get(p) or self._direct(" " + p) for p in rest)])
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; null counts as empty."""
-        known, rows = self._known, []
-        for text in texts:
-            text = text or ""
-            rows.append(_PIECE_BORDER.split(text) if _UNEVEN_SPACE.search(text) else text.split(" "))
-        missing = {p for row in rows for p in row[1:] if p not in known}
-        if missing:
-            known.update(self._look_up(missing))
-        encoded = [np.frombuffer(b"".join([self._direct(row[0]), *map(known.__getitem__, row[1:])]), np.uint32)
-                   for row in rows]
+        known, rows = self._known, [(text or "").split(" ") for text in texts]
+        missing = set().union(*rows).difference(known)
+        # A piece with white space at its end tells that its text has to be split with more care.
+        uneven = {p for p in missing if not p or p[0].isspace() or p[-1].isspace()}
+        known.update(dict.fromkeys(uneven))
+        known.update(self._look_up(list(missing - uneven)))
+        encoded = []
+        for text, row in zip(texts, rows):
+            ids = list(map(known.__getitem__, row))
+            if None in ids:
+                data = self._uneven(text or "")
+            else:
+                ids[0] = self._direct(row[0])
+                data = b"".join(ids)
+            encoded.append(np.frombuffer(data, np.uint32))
         if len(known) > REMEMBERED:
             for piece in missing:
                 del known[piece]
