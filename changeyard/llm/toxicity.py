@@ -26,7 +26,7 @@ from changeyard.sources.tables import read_table
 #: Labelled examples that are learnt from, at most about; the hash of the id picks them.
 EXAMPLES = 16_000
 #: Words that make up the vectors, at most.
-TERMS = 512
+TERMS = 64
 #: A word counts if this share of toxic examples, and this many of them, use it.
 LEAST_SHARE, LEAST_EXAMPLES = 0.01, 3
 #: Log-likelihood ratio that a word has to reach (one in a thousand by chance).
@@ -79,18 +79,25 @@ class Examples:
     def nearest(self, terms: np.ndarray, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(examples, cosines) of the nearest examples, nearest first, ties to the smaller number."""
         bounds = vector @ self.most[terms]
+        promising = np.argsort(-bounds, kind="stable")
         best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == NEAREST and bounds[block] < cosines[-1] - 1e-9:
+        at, step = 0, 4
+        while at < len(promising):
+            least = cosines[-1] - 1e-9 if len(best) == NEAREST else 0
+            blocks = promising[at:at + step]
+            blocks = blocks[(bounds[blocks] > 0) & (bounds[blocks] >= least)]
+            if not len(blocks):
                 break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, vector):
-                own = slice(self.offsets[term, block], self.offsets[term, block + 1])
-                scores[self.postings[own] - block * BLOCK] += weight * self.weights[own]
+            begin = self.offsets[terms[:, None], blocks].ravel()
+            sizes = self.offsets[terms[:, None], blocks + 1].ravel() - begin
+            postings = np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+            weights = np.repeat(np.repeat(vector, len(blocks)), sizes) * self.weights[postings]
+            scores = np.bincount(self.postings[postings], weights)
             own = np.flatnonzero(scores)
-            best, cosines = np.append(best, own + block * BLOCK), np.append(cosines, scores[own])
+            best, cosines = np.append(best, own), np.append(cosines, scores[own])
             order = np.lexsort((best, -cosines.round(9)))[:NEAREST]
             best, cosines = best[order], cosines[order]
+            at, step = at + step, 2 * step
         return best, cosines
 
     def score(self, found: tuple[np.ndarray, np.ndarray]) -> tuple[float, list[int]]:

@@ -72,6 +72,11 @@ def hash_words(texts: list[bytes], codes: np.ndarray = ANY_WORD) -> tuple[np.nda
     return mixed(hashes), counts
 
 
+def hash_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hashes of two-word sequences, given the hashes of their words."""
+    return mixed(first * np.uint64(_FACTOR) + second)
+
+
 def hash_sequences(hashes: np.ndarray, words: int) -> np.ndarray:
     """Hashes of all runs of ``words`` neighbouring words; fewer words make one run, none too."""
     if len(hashes) < words:
