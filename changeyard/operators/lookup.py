@@ -13,23 +13,23 @@ from pyspark.sql import DataFrame
 
 
 def keys_of(*frames: DataFrame, on: Sequence[str] = ("reg_id",)) -> DataFrame:
-    """Distinct key values that occur in any of ``frames``.
+    """Key values that occur in any of ``frames``, as often as they occur.
 
-    The distinct is a two-phase aggregate, so a hot key collapses to one row
-    per input partition before the shuffle. The result is small next to the
-    logs and adaptive execution broadcasts it when it measures small.
+    They serve as the right side of semi and anti joins, which need no
+    distinct keys. Adaptive execution can split a hot key of such a join only
+    if no aggregate stands between the shuffle and the join.
     """
     cols = list(on)
     out = None
     for f in frames:
         k = f.select(*cols)
         out = k if out is None else out.unionByName(k)
-    return out.distinct()
+    return out
 
 
 def orphans(live: DataFrame, partner: DataFrame, on: Sequence[str] = ("reg_id",)) -> DataFrame:
     """Distinct rows of ``live`` whose key occurs in no row of ``partner`` (NOT EXISTS)."""
-    return live.join(keys_of(partner, on=on), list(on), "left_anti").select(*live.columns).distinct()
+    return live.distinct().join(partner.select(*on), list(on), "left_anti").select(*live.columns)
 
 
 def fetch_history(history: DataFrame, probe: DataFrame, on: Sequence[str] = ("reg_id",)) -> DataFrame:

@@ -139,6 +139,7 @@ def total_changes(detail_changelog: DataFrame) -> DataFrame:
 # stored result.
 
 def _topic_streams(spark: SparkSession, folder: str, max_files: int | None = None):
+    use_rocksdb_state(spark)
     return (landed_message_stream(spark, folder, LEVY_TOPIC_TABLE, max_files),
             landed_message_stream(spark, folder, PAYER_TOPIC_TABLE, max_files))
 
@@ -172,22 +173,22 @@ def run_total_stream(spark: SparkSession, detail_log: BatchLog, run: str, sink)
     run_available(writer)
 
 
-def levy_detail_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+def levy_detail_stream_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Stream both topics into the detail changelog; return its replay (the current detail)."""
-    log = run_detail_stream(spark, folder, run_folder(spark, "levy_detail_stream"))
+    log = run_detail_stream(spark, folder, run or run_folder(spark, "levy_detail_stream"))
     return changelog.replay(log.read(spark), S.DETAIL_COLUMNS)
 
 
-def levy_detail_stream_ttl_job(spark: SparkSession, folder: str) -> DataFrame:
+def levy_detail_stream_ttl_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """The detail stream with registrations forgotten after 12 hours idle; returns its replay."""
-    log = run_detail_stream(spark, folder, run_folder(spark, "levy_detail_stream_ttl"), ttl_ms=DETAIL_TTL_MS)
+    log = run_detail_stream(spark, folder, run or run_folder(spark, "levy_detail_stream_ttl"), ttl_ms=DETAIL_TTL_MS)
     return changelog.replay(log.read(spark), S.DETAIL_COLUMNS)
 
 
-def levy_detail_merge_job(spark: SparkSession, folder: str) -> DataFrame:
+def levy_detail_merge_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Merge each micro-batch of the detail changelog into a stored detail table; return the table."""
     use_rocksdb_state(spark)
-    run = run_folder(spark, "levy_detail_merge")
+    run = run or run_folder(spark, "levy_detail_merge")
     table = SnapshotTable(f"{run}/levy_detail", S.DETAIL)
     levy_msgs, payer_msgs = _topic_streams(spark, folder)
     changes = detail_changes(levy_msgs, payer_msgs, *_archives(spark, folder))
@@ -196,34 +197,38 @@ def levy_detail_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(spark)
 
 
-def payer_total_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+def payer_total_stream_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Detail changelog stream, then a totals changelog stream over it; return the totals' replay."""
-    run = run_folder(spark, "payer_total_stream")
+    run = run or run_folder(spark, "payer_total_stream")
     detail_log = run_detail_stream(spark, folder, run)
     totals = BatchLog(f"{run}/total_changes", TOTAL_CHANGE)
     run_total_stream(spark, detail_log, run, totals.writer())
     return changelog.replay(totals.read(spark), S.TOTAL_COLUMNS)
 
 
-def payer_total_merge_job(spark: SparkSession, folder: str) -> DataFrame:
+def payer_total_merge_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Upsert each micro-batch's changed totals into a stored table keyed by taxpayer; return it."""
-    run = run_folder(spark, "payer_total_merge")
+    run = run or run_folder(spark, "payer_total_merge")
     detail_log = run_detail_stream(spark, folder, run)
     table = SnapshotTable(f"{run}/payer_total", S.PAYER_TOTAL)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         added = batch.where(F.col("change") == S.INSERT).select(*S.TOTAL_COLUMNS)
         removed = batch.where(F.col("change") == S.DELETE).select("taxpayer_id")
-        table.upsert(added, removed, batch_id, ["taxpayer_id"])
+        batch.persist()
+        try:
+            table.upsert(added, removed, batch_id, ["taxpayer_id"])
+        finally:
+            batch.unpersist()
 
     run_total_stream(spark, detail_log, run, upsert)
     return table.read(spark)
 
 
-def stream_levy_latest_job(spark: SparkSession, folder: str) -> DataFrame:
+def stream_levy_latest_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Latest live levy versions kept current from the levy topic alone; returns the replay."""
     use_rocksdb_state(spark)
-    run = run_folder(spark, "stream_levy_latest")
+    run = run or run_folder(spark, "stream_levy_latest")
     log = BatchLog(f"{run}/changes", LEVY_CHANGE)
     levy_msgs = landed_message_stream(spark, folder, LEVY_TOPIC_TABLE)
     run_available(latest_levy_changes(levy_msgs).writeStream.foreachBatch(log.writer())
@@ -231,10 +236,10 @@ def stream_levy_latest_job(spark: SparkSession, folder: str) -> DataFrame:
     return changelog.replay(log.read(spark), S.LEVY_FIELDS)
 
 
-def stream_levy_orphans_job(spark: SparkSession, folder: str) -> DataFrame:
+def stream_levy_orphans_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streamed anti-join of live levies against live payer changes; returns the replay."""
     use_rocksdb_state(spark)
-    run = run_folder(spark, "stream_levy_orphans")
+    run = run or run_folder(spark, "stream_levy_orphans")
     log = BatchLog(f"{run}/changes", LEVY_CHANGE)
     levy_msgs, payer_msgs = _topic_streams(spark, folder)
     run_available(orphan_levy_changes(levy_msgs, payer_msgs).writeStream.foreachBatch(log.writer())
@@ -247,9 +252,9 @@ def ingest_messages(levy_messages: DataFrame, payer_messages: DataFrame) -> Data
     return levy_messages.unionByName(payer_messages).dropDuplicates(S.MESSAGE_KEY)
 
 
-def cdc_message_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+def cdc_message_ingest_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Land both topics into a raw message table, each delivered message once; return the table."""
-    run = run_folder(spark, "cdc_message_ingest")
+    run = run or run_folder(spark, "cdc_message_ingest")
     levy_msgs, payer_msgs = _topic_streams(spark, folder)
     out = f"{run}/messages"
     run_available(ingest_messages(levy_msgs, payer_msgs).writeStream.format("parquet")
@@ -293,9 +298,9 @@ LEVY_TOPIC = "tax.levy.cdc"
 PAYER_TOPIC = "tax.payer.cdc"
 
 
-def cdc_typed_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+def cdc_typed_stream_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Land both topics into typed change tables and a quarantine; return the levy change table."""
-    run = run_folder(spark, "cdc_typed_stream")
+    run = run or run_folder(spark, "cdc_typed_stream")
     tables = TypedChangeTables(f"{run}/tables", LEVY_TOPIC, PAYER_TOPIC)
     levy_msgs, payer_msgs = _topic_streams(spark, folder)
     run_available(ingest_messages(levy_msgs, payer_msgs).writeStream.foreachBatch(tables.write)

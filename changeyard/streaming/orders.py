@@ -30,21 +30,16 @@ def _side(orders: DataFrame, channel: str, prefix: str) -> DataFrame:
         F.col("received_at").alias(f"{prefix}_received_at"))
 
 
-def pairs(orders: DataFrame, within: str | None = None, max_delay: str | None = None) -> DataFrame:
+def pairs(orders: DataFrame, within: str | None = None) -> DataFrame:
     """Every pair of a channel-a and a channel-b line with equal amount.
 
-    Without ``within`` the join keeps all lines of both channels (state
-    grows with the input). With ``within`` (say ``"6 minutes"``) only lines
-    received at most that far apart pair up, and ``max_delay`` is the
-    watermark delay: how late a line may arrive behind the newest one seen
-    and still pair. State is then dropped once no later line can match it.
+    With ``within`` (say ``"6 minutes"``) only lines received at most that
+    far apart pair up. Lines may arrive in any order and however late, so the
+    join keeps all lines of both channels in its state.
     """
     a, b = _side(orders, "a", "a"), _side(orders, "b", "b")
     cond = F.col("a_amount") == F.col("b_amount")
     if within is not None:
-        delay = max_delay or within
-        a = a.withWatermark("a_received_at", delay)
-        b = b.withWatermark("b_received_at", delay)
         cond = cond & F.col("b_received_at").between(
             F.col("a_received_at") - F.expr(f"INTERVAL {within}"),
             F.col("a_received_at") + F.expr(f"INTERVAL {within}"))
@@ -67,8 +62,9 @@ def pair_text(p: DataFrame) -> DataFrame:
                                      F.col("b_users"), F.col("b_product"), F.col("amount")).alias("value"))
 
 
-def _lines_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return decoded_stream(read_table_stream(spark, folder, ORDER_LINES_TABLE))
+def _lines_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    use_rocksdb_state(spark)
+    return decoded_stream(read_table_stream(spark, folder, ORDER_LINES_TABLE, max_files_per_trigger=max_files))
 
 
 def _to_parquet(df: DataFrame, run: str, name: str) -> str:
@@ -78,69 +74,71 @@ def _to_parquet(df: DataFrame, run: str, name: str) -> str:
     return out
 
 
-def order_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
+def order_pairs_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Stream-stream join of the two channels on amount, appended to a table; returns the table."""
-    run = run_folder(spark, "order_pairs")
+    run = run or run_folder(spark, "order_pairs")
     p = pairs(_lines_stream(spark, folder))
     return spark.read.parquet(_to_parquet(p, run, "pairs"))
 
 
-def order_pairs_windowed_job(spark: SparkSession, folder: str) -> DataFrame:
+def order_pairs_windowed_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Channels joined on amount for lines received within six minutes of each other."""
-    run = run_folder(spark, "order_pairs_windowed")
-    p = pairs(_lines_stream(spark, folder), within="6 minutes", max_delay="1 hour")
+    run = run or run_folder(spark, "order_pairs_windowed")
+    p = pairs(_lines_stream(spark, folder), within="6 minutes")
     return spark.read.parquet(_to_parquet(p, run, "pairs"))
 
 
-def _pair_deltas(spark: SparkSession, folder: str) -> DataFrame:
-    use_rocksdb_state(spark)
-    run = run_folder(spark, "order_pair_counts")
-    log = BatchLog(f"{run}/deltas", T.StructType([T.StructField("users", T.IntegerType()),
-                                                  T.StructField("pairs", T.LongType())]))
-    run_available(pair_count_deltas(_lines_stream(spark, folder)).writeStream.foreachBatch(log.writer())
+def run_pair_counts(spark: SparkSession, folder: str, run: str, max_files: int | None = None) -> BatchLog:
+    """Count the pairs of each channel-a user; the log holds the running counts after every micro-batch."""
+    schema = T.StructType([T.StructField("users", T.IntegerType()), T.StructField("pairs", T.LongType())])
+    new, counts = BatchLog(f"{run}/new_pairs", schema), BatchLog(f"{run}/counts", schema)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        new.write(batch, batch_id)
+        before = counts.read(spark).where(F.col("batch_id") == batch_id - 1).select("users", "pairs")
+        added = new.read(spark).where(F.col("batch_id") == batch_id).select("users", "pairs")
+        counts.write(before.unionByName(added).groupBy("users").agg(F.sum("pairs").alias("pairs")), batch_id)
+
+    run_available(pair_count_deltas(_lines_stream(spark, folder, max_files)).writeStream.foreachBatch(publish)
                   .option("checkpointLocation", f"{run}/checkpoints/counts"))
-    return log.read(spark)
+    return counts
 
 
-def running_pair_counts(deltas: DataFrame) -> DataFrame:
-    """The running pair count after each micro-batch, from the per-batch deltas."""
-    per_batch = deltas.groupBy("batch_id").agg(F.sum("pairs").alias("pairs"))
-    return per_batch.select("batch_id", F.sum("pairs").over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("batch_id")
-        .rowsBetween(-(1 << 62), 0)).alias("pair_count"))
+def _last_counts(spark: SparkSession, folder: str, run: str | None) -> DataFrame:
+    counts = run_pair_counts(spark, folder, run or run_folder(spark, "order_pair_counts")).read(spark)
+    last = counts.agg(F.max("batch_id")).first()[0]
+    return counts.where(F.col("batch_id") == (-1 if last is None else last))
 
 
-def order_pair_count_job(spark: SparkSession, folder: str) -> DataFrame:
+def order_pair_count_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Running count of the pairs of the streaming channel join; returns the final count."""
-    deltas = _pair_deltas(spark, folder)
-    return deltas.agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("pair_count"))
+    return _last_counts(spark, folder, run).agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("pair_count"))
 
 
-def order_pair_user_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+def order_pair_user_counts_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Running pair counts per channel-a user; returns the final counts."""
-    deltas = _pair_deltas(spark, folder)
-    return (deltas.groupBy("users").agg(F.sum("pairs").cast("long").alias("pair_count"))
+    return (_last_counts(spark, folder, run).select("users", F.col("pairs").alias("pair_count"))
             .where(F.col("pair_count") > 0))
 
 
-def order_static_join_job(spark: SparkSession, folder: str) -> DataFrame:
+def order_static_join_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming channel-a lines joined to every stored order of the same amount."""
-    run = run_folder(spark, "order_static_join")
+    run = run or run_folder(spark, "order_static_join")
     a = _lines_stream(spark, folder).where(F.col("channel") == "a")
     j = enrich_with_book(a, read_table(spark, folder, ORDER_BOOK_TABLE))
     return spark.read.parquet(_to_parquet(j, run, "enriched"))
 
 
-def order_union_job(spark: SparkSession, folder: str) -> DataFrame:
+def order_union_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Large channel-a and small channel-b orders appended continuously into one output."""
-    run = run_folder(spark, "order_union")
+    run = run or run_folder(spark, "order_union")
     u = union_sizes(_lines_stream(spark, folder).drop("received_at"))
     return spark.read.parquet(_to_parquet(u, run, "orders"))
 
 
-def order_pairs_text_job(spark: SparkSession, folder: str) -> DataFrame:
+def order_pairs_text_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming pairs written as comma-separated text lines; returns the lines read back."""
-    run = run_folder(spark, "order_pairs_text")
+    run = run or run_folder(spark, "order_pairs_text")
     out = f"{run}/lines"
     run_available(pair_text(pairs(_lines_stream(spark, folder))).writeStream.format("text")
                   .option("path", out).option("checkpointLocation", f"{run}/checkpoints/text")

@@ -27,15 +27,15 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def run_available(writer: DataStreamWriter, timeout_s: float = 3600.0) -> StreamingQuery:
+def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
     """Start a query that processes everything available now, in micro-batches, and then stops.
 
-    The query's failure, if any, is raised here. A query that does not end
-    within ``timeout_s`` is stopped and reported.
+    The query's failure, if any, is raised here. With ``timeout_s``, a query
+    that does not end in that time is stopped and reported.
     """
     q = writer.trigger(availableNow=True).start()
     try:
-        finished = q.awaitTermination(timeout_s)
+        finished = q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination() or True
     except Exception:
         q.stop()
         raise
@@ -43,19 +43,3 @@ def run_available(writer: DataStreamWriter, timeout_s: float = 3600.0) -> Stream
         q.stop()
         raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout_s} s")
     return q
-
-
-def run_until_idle(writer: DataStreamWriter, timeout_s: float = 3600.0) -> StreamingQuery:
-    """Start a continuously triggered query, wait until it has processed all input, then stop it.
-
-    For queries with processing-time state expiry, which keep an
-    ``availableNow`` run from ending.
-    """
-    q = writer.start()
-    try:
-        q.processAllAvailable()
-    finally:
-        q.stop()
-    if q.exception() is not None:
-        raise q.exception()
-    return q

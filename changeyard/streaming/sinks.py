@@ -3,12 +3,14 @@
 ``foreachBatch`` delivers a micro-batch at least once: after a failure the
 same batch id comes again. Each sink here writes a batch under its batch id
 and skips a batch id it already committed, so a replayed batch is stored
-once. A batch is committed by a marker written after its data, so a batch
-that failed half-way is rewritten in full on its next delivery.
+once. A batch log moves a finished batch into place by one rename; a stored
+table commits a version by a marker written after its data. So a batch that
+failed half-way is rewritten in full on its next delivery.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,9 +49,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 class BatchLog:
     """An append-only table of micro-batches, one folder per batch id.
 
-    ``write`` stores a batch with a ``batch_id`` column and commits it;
-    a batch id already committed is skipped. ``read`` returns every
-    committed batch.
+    ``write`` stores a batch aside and then moves it into place, so that
+    readers of the folder, streams included, only ever see whole batches. A
+    batch id that is there already is skipped. ``read`` returns every batch.
     """
 
     def __init__(self, path: str, schema: StructType):
@@ -59,33 +61,24 @@ class BatchLog:
     def _batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.path}/_commits/{batch_id}"
-
-    def committed(self, spark: SparkSession, batch_id: int) -> bool:
-        return path_exists(spark, self._marker(batch_id))
-
     def write(self, batch: DataFrame, batch_id: int) -> bool:
         """Store one micro-batch unless it was stored before; returns whether it wrote."""
         spark = batch.sparkSession
-        if self.committed(spark, batch_id):
+        if path_exists(spark, self._batch_path(batch_id)):
             return False
-        batch.select(*self.schema.names).write.mode("overwrite").parquet(self._batch_path(batch_id))
-        touch(spark, self._marker(batch_id))
+        aside = f"{self.path}/_unfinished/{uuid.uuid4().hex}"
+        batch.select(*self.schema.names).write.parquet(aside)
+        fs, source = _fs(spark, aside)
+        if not fs.rename(source, _fs(spark, self._batch_path(batch_id))[1]):
+            raise OSError(f"batch {batch_id} could not be moved into {self.path}")
         return True
 
-    def committed_ids(self, spark: SparkSession) -> list[int]:
-        return sorted(int(n) for n in list_names(spark, f"{self.path}/_commits") if n.isdigit())
-
     def read(self, spark: SparkSession) -> DataFrame:
-        """All committed batches, with their ``batch_id``."""
-        ids = self.committed_ids(spark)
+        """All batches, with their ``batch_id``."""
         full = StructType(list(self.schema.fields) + [StructField("batch_id", LongType())])
-        if not ids:
+        if not any(name.startswith("batch_id=") for name in list_names(spark, self.path)):
             return spark.createDataFrame([], full)
-        paths = [self._batch_path(i) for i in ids]
-        return (spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-                .withColumn("batch_id", F.col("batch_id").cast("long")))
+        return spark.read.schema(full).parquet(self.path)
 
     def writer(self) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` function storing each micro-batch in this log."""

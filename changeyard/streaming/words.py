@@ -26,9 +26,9 @@ def current_counts(published: DataFrame) -> DataFrame:
     return published.groupBy("word").agg(F.max("count").alias("count"))
 
 
-def word_count_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+def word_count_stream_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Publish updated word counts after each micro-batch; return the counts after the last one."""
-    run = run_folder(spark, "word_count_stream")
+    run = run or run_folder(spark, "word_count_stream")
     log = BatchLog(f"{run}/counts", COUNT)
     counts = running_counts(read_table_stream(spark, folder, TEXT_LINES_TABLE))
     run_available(counts.writeStream.outputMode("update").foreachBatch(log.writer())
