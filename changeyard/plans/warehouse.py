@@ -25,7 +25,8 @@ from changeyard.functions import decode
 from changeyard.operators import aggregate, changelog, lookup
 from changeyard.operators.versions import latest_versions
 from changeyard.sources.messages import landed_messages
-from changeyard.sources.tables import read_table
+from changeyard.sources.tables import read_table, write_table
+from changeyard.workspace import run_folder
 
 LEVY_TOPIC_TABLE = "levy_changes"
 PAYER_TOPIC_TABLE = "payer_changes"
@@ -130,7 +131,14 @@ def history_pairs(inputs: CdcInputs) -> DataFrame:
     return join_detail(payer_hist, levy_hist)
 
 
-# Jobs over a warehouse folder.
+def rejected_messages(levy_messages: DataFrame, payer_messages: DataFrame) -> DataFrame:
+    """Messages of either topic, read whole or as streams, that cannot be decoded, with the reason."""
+    return (decode.rejected(decode.decode_levy_messages(levy_messages))
+            .unionByName(decode.rejected(decode.decode_payer_messages(payer_messages))))
+
+
+# Jobs over a warehouse folder. Those that build a warehouse layer store it as
+# a table of ``run``, a new folder, and return the stored table.
 
 def levy_decode_job(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded levy change rows with their partition and offset."""
@@ -144,9 +152,8 @@ def payer_decode_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdc_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine: every message of either topic that cannot be decoded, with the reason."""
-    levy = decode.rejected(decode.decode_levy_messages(landed_messages(spark, folder, LEVY_TOPIC_TABLE)))
-    payer = decode.rejected(decode.decode_payer_messages(landed_messages(spark, folder, PAYER_TOPIC_TABLE)))
-    return levy.unionByName(payer)
+    return rejected_messages(landed_messages(spark, folder, LEVY_TOPIC_TABLE),
+                             landed_messages(spark, folder, PAYER_TOPIC_TABLE))
 
 
 # The levy line layout as a column-to-type map, as a configured job would give it.
@@ -173,9 +180,12 @@ def payer_latest_job(spark: SparkSession, folder: str) -> DataFrame:
     return latest_versions(i.payer_live().unionByName(i.payer_archive), ["reg_id"])
 
 
-def levy_detail_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The warehouse detail under the default (touched) backfill policy."""
-    return levy_detail(CdcInputs.load(spark, folder))
+def levy_detail_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """The warehouse detail under the default (touched) backfill policy; undecodable messages go to ``cdc_rejects``."""
+    run = run or run_folder(spark, "levy_detail")
+    i = CdcInputs.load(spark, folder)
+    write_table(rejected_messages(i.levy_messages, i.payer_messages), run, "cdc_rejects")
+    return write_table(levy_detail(i), run, "levy_detail")
 
 
 def levy_detail_unmatched_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,9 +198,10 @@ def levy_detail_by_levy_job(spark: SparkSession, folder: str) -> DataFrame:
     return levy_detail(CdcInputs.load(spark, folder), levy_version_key=("reg_id", "levy_id"))
 
 
-def levy_detail_bootstrap_job(spark: SparkSession, folder: str) -> DataFrame:
+def levy_detail_bootstrap_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """The starting detail from history alone."""
-    return levy_detail_from_history(CdcInputs.load(spark, folder))
+    detail = levy_detail_from_history(CdcInputs.load(spark, folder))
+    return write_table(detail, run or run_folder(spark, "levy_detail_bootstrap"), "levy_detail")
 
 
 def levy_detail_changes_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,14 +210,23 @@ def levy_detail_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     return changelog.diff(levy_detail_from_history(i, only_touched=True), levy_detail(i))
 
 
-def payer_total_job(spark: SparkSession, folder: str) -> DataFrame:
+def payer_total_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Totals per taxpayer over the current detail."""
-    return payer_totals(levy_detail(CdcInputs.load(spark, folder)))
+    totals = payer_totals(levy_detail(CdcInputs.load(spark, folder)))
+    return write_table(totals, run or run_folder(spark, "payer_total"), "payer_total")
+
+
+def payer_total_by_item_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Totals per taxpayer and item code over the current detail; null is a value of its own in either."""
+    totals = aggregate.sum_by(levy_detail(CdcInputs.load(spark, folder)), ["taxpayer_id", "item_code"], "tax_amount",
+                              out_type="decimal(28,2)")
+    return write_table(totals, run or run_folder(spark, "payer_total_by_item"), "payer_total_by_item")
 
 
-def payer_total_bootstrap_job(spark: SparkSession, folder: str) -> DataFrame:
+def payer_total_bootstrap_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Starting totals per taxpayer, from history alone."""
-    return payer_totals(levy_detail_from_history(CdcInputs.load(spark, folder)))
+    totals = payer_totals(levy_detail_from_history(CdcInputs.load(spark, folder)))
+    return write_table(totals, run or run_folder(spark, "payer_total_bootstrap"), "payer_total")
 
 
 def payer_total_changes_job(spark: SparkSession, folder: str) -> DataFrame:

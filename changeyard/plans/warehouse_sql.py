@@ -6,7 +6,7 @@ them on DuckDB and compare with the Spark jobs.
 """
 
 # Decoded live records of both topics (lists are 1-based in DuckDB).
-_DECODED = """
+DECODED = """
 levy_msg AS (SELECT *, string_split(value, ',') AS p FROM levy_changes),
 levy_dec AS (
   SELECT TRY_CAST(trim(p[1]) AS DECIMAL(18,2)) AS tax_amount, p[2] AS item_code, p[3] AS levy_id,
@@ -48,7 +48,7 @@ payer_log AS (SELECT * FROM payer_live UNION
               SELECT * FROM payer_archive WHERE reg_id IN (SELECT reg_id FROM touched))
 """
 
-_DETAIL = ("WITH " + _DECODED + "," + _BACKFILLED + ","
+_DETAIL = ("WITH " + DECODED + "," + _BACKFILLED + ","
            + _latest("levy_top", "SELECT * FROM levy_log") + ","
            + _latest("payer_top", "SELECT * FROM payer_log") + """,
 levy_detail AS (SELECT p.taxpayer_id, l.reg_id, l.tax_amount, l.levy_id, l.item_code
@@ -61,9 +61,9 @@ bootstrap AS (SELECT p.taxpayer_id, l.reg_id, l.tax_amount, l.levy_id, l.item_co
               FROM payer_hist_top p JOIN levy_hist_top l ON p.reg_id = l.reg_id)
 """)
 
-LEVY_DECODE_SQL = "WITH " + _DECODED + " SELECT * FROM levy_dec"
+LEVY_DECODE_SQL = "WITH " + DECODED + " SELECT * FROM levy_dec"
 
-PAYER_DECODE_SQL = "WITH " + _DECODED + " SELECT * FROM payer_dec"
+PAYER_DECODE_SQL = "WITH " + DECODED + " SELECT * FROM payer_dec"
 
 CDC_REJECTS_SQL = """
 WITH l AS (SELECT *, string_split(value, ',') AS p FROM levy_changes),
@@ -91,17 +91,17 @@ SELECT TRY_CAST(trim(p[1]) AS DECIMAL(18,2)) AS tax_amount, p[2] AS item_code, p
 FROM m
 """
 
-LEVY_LATEST_SQL = ("WITH " + _DECODED + ","
+LEVY_LATEST_SQL = ("WITH " + DECODED + ","
                    + _latest("t", "SELECT * FROM levy_live UNION ALL SELECT * FROM levy_archive")
                    + " SELECT * FROM t")
 
-PAYER_LATEST_SQL = ("WITH " + _DECODED + ","
+PAYER_LATEST_SQL = ("WITH " + DECODED + ","
                     + _latest("t", "SELECT * FROM payer_live UNION ALL SELECT * FROM payer_archive")
                     + " SELECT * FROM t")
 
 LEVY_DETAIL_SQL = _DETAIL + " SELECT * FROM levy_detail"
 
-LEVY_DETAIL_UNMATCHED_SQL = ("WITH " + _DECODED + """,
+LEVY_DETAIL_UNMATCHED_SQL = ("WITH " + DECODED + """,
 levy_only AS (SELECT reg_id FROM levy_live EXCEPT SELECT reg_id FROM payer_live),
 payer_only AS (SELECT reg_id FROM payer_live EXCEPT SELECT reg_id FROM levy_live),
 levy_log AS (SELECT * FROM levy_live UNION
@@ -114,7 +114,7 @@ SELECT p.taxpayer_id, l.reg_id, l.tax_amount, l.levy_id, l.item_code
 FROM payer_top p JOIN levy_top l ON p.reg_id = l.reg_id
 """)
 
-LEVY_DETAIL_BY_LEVY_SQL = ("WITH " + _DECODED + "," + _BACKFILLED + ","
+LEVY_DETAIL_BY_LEVY_SQL = ("WITH " + DECODED + "," + _BACKFILLED + ","
                            + _latest("levy_top", "SELECT * FROM levy_log", "reg_id, levy_id") + ","
                            + _latest("payer_top", "SELECT * FROM payer_log") + """
 SELECT p.taxpayer_id, l.reg_id, l.tax_amount, l.levy_id, l.item_code
@@ -141,6 +141,11 @@ PAYER_TOTAL_SQL = (_DETAIL + """
 SELECT taxpayer_id, CAST(sum(tax_amount) AS DECIMAL(28,2)) AS tax_amount FROM levy_detail GROUP BY taxpayer_id
 """)
 
+PAYER_TOTAL_BY_ITEM_SQL = (_DETAIL + """
+SELECT taxpayer_id, item_code, CAST(sum(tax_amount) AS DECIMAL(28,2)) AS tax_amount FROM levy_detail
+GROUP BY taxpayer_id, item_code
+""")
+
 PAYER_TOTAL_BOOTSTRAP_SQL = ("WITH " + _HISTORY_DETAIL + """
 SELECT taxpayer_id, CAST(sum(tax_amount) AS DECIMAL(28,2)) AS tax_amount FROM bootstrap GROUP BY taxpayer_id
 """)
@@ -157,40 +162,40 @@ WHERE NOT EXISTS (SELECT 1 FROM b WHERE a.taxpayer_id IS NOT DISTINCT FROM b.tax
                                     AND a.tax_amount IS NOT DISTINCT FROM b.tax_amount)
 """)
 
-LEVY_ORPHANS_SQL = ("WITH " + _DECODED + """
+LEVY_ORPHANS_SQL = ("WITH " + DECODED + """
 SELECT DISTINCT * FROM levy_live WHERE reg_id NOT IN (SELECT reg_id FROM payer_live WHERE reg_id IS NOT NULL)
 """)
 
-PAYER_ORPHANS_SQL = ("WITH " + _DECODED + """
+PAYER_ORPHANS_SQL = ("WITH " + DECODED + """
 SELECT DISTINCT * FROM payer_live WHERE reg_id NOT IN (SELECT reg_id FROM levy_live WHERE reg_id IS NOT NULL)
 """)
 
-PAYER_HISTORY_FETCH_SQL = ("WITH " + _DECODED + """
+PAYER_HISTORY_FETCH_SQL = ("WITH " + DECODED + """
 SELECT * FROM payer_archive WHERE reg_id IN (
   SELECT reg_id FROM levy_live WHERE reg_id NOT IN (SELECT reg_id FROM payer_live WHERE reg_id IS NOT NULL))
 """)
 
-LEVY_HISTORY_FETCH_SQL = ("WITH " + _DECODED + """
+LEVY_HISTORY_FETCH_SQL = ("WITH " + DECODED + """
 SELECT * FROM levy_archive WHERE reg_id IN (
   SELECT reg_id FROM payer_live WHERE reg_id NOT IN (SELECT reg_id FROM levy_live WHERE reg_id IS NOT NULL))
 """)
 
-LEVY_HISTORY_BY_PAIR_SQL = ("WITH " + _DECODED + """
+LEVY_HISTORY_BY_PAIR_SQL = ("WITH " + DECODED + """
 SELECT a.* FROM levy_archive a
 WHERE EXISTS (SELECT 1 FROM levy_live l WHERE l.reg_id = a.reg_id AND l.levy_id = a.levy_id)
 """)
 
-LEVY_BACKFILLED_LOG_SQL = "WITH " + _DECODED + "," + _BACKFILLED + " SELECT * FROM levy_log"
+LEVY_BACKFILLED_LOG_SQL = "WITH " + DECODED + "," + _BACKFILLED + " SELECT * FROM levy_log"
 
-PAYER_BACKFILLED_LOG_SQL = "WITH " + _DECODED + "," + _BACKFILLED + " SELECT * FROM payer_log"
+PAYER_BACKFILLED_LOG_SQL = "WITH " + DECODED + "," + _BACKFILLED + " SELECT * FROM payer_log"
 
-HISTORY_PAIRS_SQL = ("WITH " + _DECODED + """
+HISTORY_PAIRS_SQL = ("WITH " + DECODED + """
 SELECT p.taxpayer_id, l.reg_id, l.tax_amount, l.levy_id, l.item_code
 FROM payer_archive p JOIN levy_archive l ON p.reg_id = l.reg_id
 WHERE l.reg_id IN (SELECT reg_id FROM touched)
 """)
 
-STREAM_LEVY_LATEST_SQL = ("WITH " + _DECODED + "," + _latest("t", "SELECT * FROM levy_live")
+STREAM_LEVY_LATEST_SQL = ("WITH " + DECODED + "," + _latest("t", "SELECT * FROM levy_live")
                           + " SELECT * FROM t")
 
 CDC_MESSAGE_INGEST_SQL = """
@@ -199,6 +204,6 @@ SELECT DISTINCT ON (topic, kafka_partition, msg_offset) topic, kafka_partition,
 FROM (SELECT * FROM levy_changes UNION ALL SELECT * FROM payer_changes)
 """
 
-CDC_TYPED_STREAM_SQL = ("WITH " + _DECODED + """
+CDC_TYPED_STREAM_SQL = ("WITH " + DECODED + """
 SELECT DISTINCT * FROM levy_dec
 """)

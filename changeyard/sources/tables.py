@@ -15,6 +15,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
+    """``table`` stored as the new parquet table ``name`` of ``folder``, and read back."""
+    path = table_path(folder, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema: StructType | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` of ``folder`` read as a stream of parquet files with a fixed schema.

@@ -25,7 +25,7 @@ from changeyard import schemas as S
 from changeyard.functions import decode
 from changeyard.operators import changelog
 from changeyard.plans.warehouse import (LEVY_ARCHIVE_TABLE, LEVY_TOPIC_TABLE, PAYER_ARCHIVE_TABLE,
-                                        PAYER_TOPIC_TABLE)
+                                        PAYER_TOPIC_TABLE, rejected_messages)
 from changeyard.sources.messages import landed_message_stream
 from changeyard.sources.tables import read_table
 from changeyard.streaming import processors as P
@@ -85,6 +85,15 @@ def _local_top(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pdf[pdf["seq"] == top]
 
 
+def _keys_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each registration of an input partition once."""
+    seen: set[str] = set()
+    for pdf in batches:
+        new = set(pdf["reg_id"]) - seen
+        seen |= new
+        yield pd.DataFrame({"reg_id": list(new)}, dtype=object)
+
+
 def detail_changes(levy_messages: DataFrame, payer_messages: DataFrame, levy_archive: DataFrame,
                    payer_archive: DataFrame, ttl_ms: int | None = None) -> DataFrame:
     """Streaming changelog (``change`` I/D) of the warehouse detail.
@@ -92,8 +101,9 @@ def detail_changes(levy_messages: DataFrame, payer_messages: DataFrame, levy_arc
     ``levy_messages`` and ``payer_messages`` are message streams; the
     archives are static. Each registration's history is fetched from both
     archives once, in the micro-batch that first sees it. With ``ttl_ms`` a
-    registration idle that long is forgotten, and its history is fetched
-    again when it reappears (its key de-duplication then expires too).
+    registration idle that long is forgotten. It may come back in any
+    micro-batch, so each one fetches the history of all its registrations;
+    the archives should by then hold what arrived before the idle time.
     """
     live = _versioned(tag_levy(decode.levy_changes(levy_messages))
                       .unionByName(tag_payer(decode.payer_changes(payer_messages))))
@@ -102,9 +112,7 @@ def detail_changes(levy_messages: DataFrame, payer_messages: DataFrame, levy_arc
     if ttl_ms is None:
         first_seen = keys.dropDuplicates(["reg_id"])
     else:
-        first_seen = (keys.withColumn("seen_at", F.current_timestamp())
-                      .withWatermark("seen_at", f"{ttl_ms} milliseconds")
-                      .dropDuplicatesWithinWatermark(["reg_id"]).select("reg_id"))
+        first_seen = keys.mapInPandas(_keys_once, "reg_id string")
     fetched = first_seen.join(history, "reg_id").select(*TAGGED.names)
     records = live.select(*TAGGED.names).unionByName(fetched).mapInPandas(_local_top, TAGGED)
     return records.groupBy("reg_id").transformWithState(
@@ -151,9 +159,14 @@ def _archives(spark: SparkSession, folder: str):
 
 def run_detail_stream(spark: SparkSession, folder: str, run: str, ttl_ms: int | None = None,
                       max_files: int | None = None) -> BatchLog:
-    """Run the detail stream into the changelog table ``{run}/detail_changes``; returns that table."""
+    """Run the detail stream into the changelog table ``{run}/detail_changes``; returns that table.
+
+    Messages that cannot be decoded go to ``{run}/cdc_rejects``, by a stream of their own.
+    """
     use_rocksdb_state(spark)
     levy_msgs, payer_msgs = _topic_streams(spark, folder, max_files)
+    run_available(rejected_messages(levy_msgs, payer_msgs).writeStream.format("parquet")
+                  .option("path", f"{run}/cdc_rejects").option("checkpointLocation", f"{run}/checkpoints/rejects"))
     changes = detail_changes(levy_msgs, payer_msgs, *_archives(spark, folder), ttl_ms=ttl_ms)
     log = BatchLog(f"{run}/detail_changes", DETAIL_CHANGE)
     writer = (changes.writeStream.foreachBatch(log.writer())

@@ -77,8 +77,8 @@ class LatestVersionJoin(StatefulProcessor):
     records themselves: ``tax_amount, item_code, levy_id, reg_id, etl_date,
     op, seq, change``. With ``ttl_ms`` a registration's state is forgotten
     once it has gone that long without an update: when the registration
-    comes back, it starts afresh from what arrives (its history is fetched
-    again upstream), and nothing is withdrawn for the forgotten rows.
+    comes back, it starts afresh from what arrives, its archived history
+    included, and rows emitted earlier are withdrawn if they no longer hold.
     """
 
     def __init__(self, emit: str = "detail", ttl_ms: int | None = None):
@@ -115,15 +115,15 @@ class LatestVersionJoin(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         reg_id = key[0]
-        now = int(time.time() * 1000)
+        old = {s: self._load(s) for s in (LEVY_SIDE, PAYER_SIDE)}
+        new = dict(old)
         if self.ttl_ms is not None:
-            last = self.updated_at.get()
+            now, last = int(time.time() * 1000), self.updated_at.get()
             if last is not None and now - last[0] > self.ttl_ms:
-                for st in self.state.values():
-                    st.clear()
+                for side, state in self.state.items():
+                    state.clear()
+                    new[side] = None
             self.updated_at.update((now,))
-        old = {s: self._load(s) for s in (LEVY_SIDE, PAYER_SIDE)}
-        new = dict(old)
         for r in rows:
             seq = r["seq"]
             if seq is None:
@@ -136,7 +136,7 @@ class LatestVersionJoin(StatefulProcessor):
             elif seq == cur[0] and rec not in cur[1]:
                 new[side] = (seq, cur[1] | {rec})
         for side in (LEVY_SIDE, PAYER_SIDE):
-            if new[side] is not old[side]:
+            if new[side] is not None and new[side] is not old[side]:
                 self.state[side].update((new[side][0], _encode(new[side][1])))
         before = self._output(reg_id, old[LEVY_SIDE], old[PAYER_SIDE])
         after = self._output(reg_id, new[LEVY_SIDE], new[PAYER_SIDE])
@@ -153,22 +153,18 @@ class PendingOrphans(StatefulProcessor):
     Input rows, grouped by ``reg_id``: ``side`` and the levy record fields.
     A distinct levy record is emitted with ``I`` while no payer row of its
     registration has been seen, and withdrawn with ``D`` when one arrives;
-    afterwards the registration's levies are never emitted.
+    afterwards the registration's levies are never emitted. Each pending
+    record is a state entry of its own, so a micro-batch only writes what it adds.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.seen = handle.getValueState("payer_seen", "seen boolean")
-        self.pending = handle.getValueState("pending", "records string")
+        self.pending = handle.getMapState("pending_records", "record string", "pending boolean")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         reg_id = key[0]
         if self.seen.get() is not None:
             return
-        pending = set()
-        stored = self.pending.get()
-        if stored is not None:
-            pending = {(None if r[0] is None else Decimal(r[0]),) + tuple(r[1:5])
-                       + (None if r[5] is None else int(r[5]),) for r in json.loads(stored[0])}
         arrived, partner = set(), False
         for r in rows:
             if r["side"] == PAYER_SIDE:
@@ -180,15 +176,16 @@ class PendingOrphans(StatefulProcessor):
             return _row(LEVY_OUT, (rec[0], rec[1], rec[2], reg_id, rec[3], rec[4], rec[5], change))
 
         if partner:
-            self.seen.update((True,))
+            for (text,) in self.pending.keys():
+                r = json.loads(text)
+                yield make((None if r[0] is None else Decimal(r[0]), *r[1:]), DELETE)
             self.pending.clear()
-            for rec in pending:
-                yield make(rec, DELETE)
+            self.seen.update((True,))
             return
-        added = arrived - pending
-        if added:
-            self.pending.update((_encode(pending | added),))
-            for rec in added:
+        for rec in arrived:
+            text = json.dumps([None if rec[0] is None else str(rec[0]), *rec[1:]])
+            if not self.pending.containsKey((text,)):
+                self.pending.updateValue((text,), (True,))
                 yield make(rec, INSERT)
 
     def close(self) -> None:
@@ -244,21 +241,19 @@ class PairCounter(StatefulProcessor):
     """Counts the pairs an equi-join of two streams forms, without forming them.
 
     Input rows, grouped by the join value: ``side`` ('a' or 'b') and
-    ``users`` of side-a rows. The state holds the number of side-b rows and
-    the number of side-a rows per user. Each micro-batch emits, per side-a
+    ``users`` of side-a rows. The state holds the number of side-b rows and,
+    in an entry for each user, the number of side-a rows. Each micro-batch emits, per side-a
     user, how many new pairs the batch formed: new a-rows pair with all
     b-rows so far, and old a-rows with the new b-rows.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counts = handle.getValueState("counts", "b long, a_users string")
+        self.b_rows = handle.getValueState("b_rows", "n long")
+        self.a_rows = handle.getMapState("a_rows", "users string", "n long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        b_old, a_old = 0, {}
-        c = self.counts.get()
-        if c is not None:
-            b_old = c[0]
-            a_old = {None if k == "" else int(k): v for k, v in json.loads(c[1]).items()}
+        stored = self.b_rows.get()
+        b_old = stored[0] if stored else 0
         b_new, a_new = 0, Counter()
         for r in rows:
             if r["side"] == "b":
@@ -269,11 +264,13 @@ class PairCounter(StatefulProcessor):
         for u, n in a_new.items():
             pairs[u] += n * (b_old + b_new)
         if b_new:
-            for u, n in a_old.items():
-                pairs[u] += n * b_new
+            for (u,), (n,) in self.a_rows.iterator():
+                pairs[int(u) if u else None] += n * b_new
+            self.b_rows.update((b_old + b_new,))
         for u, n in a_new.items():
-            a_old[u] = a_old.get(u, 0) + n
-        self.counts.update((b_old + b_new, json.dumps({"" if k is None else str(k): v for k, v in a_old.items()})))
+            key = ("" if u is None else str(u),)
+            before = self.a_rows.getValue(key) if self.a_rows.containsKey(key) else (0,)
+            self.a_rows.updateValue(key, (before[0] + n,))
         for u, n in pairs.items():
             if n:
                 yield Row(users=u, pairs=n)

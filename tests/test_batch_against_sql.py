@@ -2,7 +2,7 @@
 
 import pytest
 
-from changeyard.plans import orders, orders_sql, warehouse, warehouse_sql, words, words_sql
+from changeyard.plans import history, history_sql, orders, orders_sql, warehouse, warehouse_sql, words, words_sql
 from tests.conftest import duck_rows, rows_of, table_folder
 
 CASES = [
@@ -28,6 +28,10 @@ CASES = [
     (warehouse.levy_backfilled_log_job, warehouse_sql.LEVY_BACKFILLED_LOG_SQL),
     (warehouse.payer_backfilled_log_job, warehouse_sql.PAYER_BACKFILLED_LOG_SQL),
     (warehouse.history_pairs_job, warehouse_sql.HISTORY_PAIRS_SQL),
+    (warehouse.payer_total_by_item_job, warehouse_sql.PAYER_TOTAL_BY_ITEM_SQL),
+    (history.archive_refresh_job, history_sql.ARCHIVE_REFRESH_SQL),
+    (history.levy_taxpayer_as_of_job, history_sql.LEVY_TAXPAYER_AS_OF_SQL),
+    (history.payer_total_month_end_job, history_sql.PAYER_TOTAL_MONTH_END_SQL),
     (orders.order_decode_job, orders_sql.ORDER_DECODE_SQL),
     (orders.order_union_job, orders_sql.ORDER_UNION_SQL),
     (orders.order_last_amount_job, orders_sql.ORDER_LAST_AMOUNT_SQL),

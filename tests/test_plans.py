@@ -10,7 +10,7 @@ def _plan(df):
 
 
 def test_flagship_has_no_python_or_cartesian_product(spark):
-    plan = _plan(warehouse.levy_detail_job(spark, table_folder("sf0.001")))
+    plan = _plan(warehouse.levy_detail(warehouse.CdcInputs.load(spark, table_folder("sf0.001"))))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
 

@@ -54,3 +54,22 @@ def test_totals_count_a_batch_once(spark, tmp_path):
         cdc.run_total_stream(spark, log, str(tmp_path / "run"), totals.writer())
         assert [float(r.tax_amount) for r in changelog.replay(totals.read(spark), S.TOTAL_COLUMNS).collect()] == [5.0]
     assert rows_of(log.read(spark).select("batch_id")) == {(0,): 1}
+
+
+def land_changes(spark, folder, table, offset, lines):
+    """Made-up change messages, landed as one more file."""
+    rows = [("topic", 0, offset + i, None, line, NOON) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, S.MESSAGE).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+
+
+def test_forgotten_registration_comes_back(spark, tmp_path):
+    folder, run = str(tmp_path / "tables"), str(tmp_path / "run")
+    spark.createDataFrame([], S.LEVY).write.parquet(f"{folder}/levy_archive.parquet")
+    spark.createDataFrame([("T", "R", "20260101", "I", 1)], S.PAYER).write.parquet(f"{folder}/payer_archive.parquet")
+    land_changes(spark, folder, "payer_changes", 0, ["broken"])
+    for offset, amount in enumerate(["120.00", "130.00"]):
+        land_changes(spark, folder, "levy_changes", offset, [f"{amount},10101,L,R,20260301,I,{offset + 5}"])
+        log = cdc.run_detail_stream(spark, folder, run, ttl_ms=1)
+        current = changelog.replay(log.read(spark), S.DETAIL_COLUMNS).collect()
+        assert [(r.taxpayer_id, str(r.tax_amount)) for r in current] == [("T", amount)]
+    assert [r.value for r in spark.read.parquet(f"{run}/cdc_rejects").collect()] == ["broken"]
