@@ -173,7 +173,7 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame
                                                      else {"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
                                                            "score": pa.array([], pa.float64())})
 
-    found = (distinct.union(queries).repartition(shards, "shard").sortWithinPartitions("shard", "query", F.hash("embedding"))
+    found = (distinct.union(queries).repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "query", F.hash("embedding"))
              .mapInArrow(search, "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
