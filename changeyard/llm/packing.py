@@ -151,6 +151,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     names = [c for c in pieces.columns if c not in ("packing_group", "sequence_id", "offset")]
 
     def packed(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        # A worker that tokenised before still holds its words, and packing needs that memory.
+        text_encoder.cache_clear()
         sequence, offset = best_two_fit(group["length"].to_numpy(), capacity)
         return (group.select(names).append_column("sequence_id", pa.array((key[0].as_py() << 32) + sequence))
                 .append_column("offset", pa.array(offset)))

@@ -15,7 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces that a worker remembers; later ones are encoded each time they come up.
-REMEMBERED = 1_200_000
+REMEMBERED = 600_000
 
 _PIECE_BORDER = re.compile(r"(?<=\S) (?=\S)")
 
