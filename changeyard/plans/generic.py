@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,13 +42,30 @@ class ChangeSide:
     op: str = "op"
 
 
-def change_join(left: ChangeSide, right: ChangeSide, on: Sequence[str], policy: str = "touched") -> DataFrame:
+def renamed_side(side: ChangeSide, names: Mapping[str, str]) -> ChangeSide:
+    """``side`` with columns renamed by ``names``; the output columns taken from it stay the same."""
+    return replace(side, live=side.live.withColumnsRenamed(names),
+                   history=None if side.history is None else side.history.withColumnsRenamed(names),
+                   version_key=[names.get(c, c) for c in side.version_key],
+                   select={n: names.get(c, c) for n, c in side.select.items()},
+                   seq=names.get(side.seq, side.seq), op=names.get(side.op, side.op))
+
+
+def change_join(left: ChangeSide, right: ChangeSide, on: Sequence[str | tuple[str, str]],
+                policy: str = "touched") -> DataFrame:
     """Latest live versions of two change tables joined on ``on``, after history backfill.
 
+    ``on`` lists join columns, as (left, right) where their names differ.
     ``touched``: each side's history is fetched for every key in either
     live input. ``unmatched``: a side's history is fetched only for keys
     that appear in the other live input alone.
     """
+    pairs = [c if isinstance(c, tuple) else (c, c) for c in on]
+    if any(a != b for a, b in pairs):
+        keys = [f"join_key_{i}" for i in range(len(pairs))]
+        left = renamed_side(left, dict(zip([a for a, _ in pairs], keys)))
+        right = renamed_side(right, dict(zip([b for _, b in pairs], keys)))
+        on = keys
     on = list(on)
     for s in (left, right):
         if not set(on) <= set(s.version_key):

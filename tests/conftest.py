@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["levy_changes", "payer_changes", "levy_archive", "payer_archive", "order_events",
-          "order_book", "doc_lines", "word_tallies"]
+          "order_book", "doc_lines", "word_tallies", "events", "orders"]
 
 
 def data_root() -> str:
