@@ -25,8 +25,6 @@ from changeyard.sources.tables import read_table
 
 #: Labelled examples that are learnt from, at most about; the hash of the id picks them.
 EXAMPLES = 16_000
-#: Words that make up the vectors, at most.
-TERMS = 64
 #: A word counts if this share of toxic examples, and this many of them, use it.
 LEAST_SHARE, LEAST_EXAMPLES = 0.01, 3
 #: Log-likelihood ratio that a word has to reach (one in a thousand by chance).
@@ -133,7 +131,7 @@ def build_index(terms: np.ndarray, rows: list) -> Examples:
 
 
 def telling_terms(examples: DataFrame, toxic: int, others: int) -> np.ndarray:
-    """Sorted hashes of the words that toxic examples use most above others, by log-likelihood ratio."""
+    """Sorted hashes of all words that toxic examples use significantly more than others, by log-likelihood ratio."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, counts = hash_words([t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()], LETTERS)
@@ -157,8 +155,7 @@ def telling_terms(examples: DataFrame, toxic: int, others: int) -> np.ndarray:
     chosen = (examples.select("text", "toxic").mapInArrow(count, "term long, bad long, good long")
               .groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
               .where((F.col("bad") >= least) & (F.col("bad") * others > F.col("good") * toxic) & (rate < 1))
-              .withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_RATIO)
-              .orderBy(F.desc("ratio"), "term").limit(TERMS))
+              .where(ratio >= LEAST_RATIO).select("term"))
     return np.sort(np.array([r.term for r in chosen.collect()], np.int64).view(np.uint64))
 
 

@@ -55,6 +55,15 @@ def test_held_out_accuracy(spark):
     assert found[None].score == found[-1].score < 0.1 and found[-2].score > 0.5
 
 
+def test_every_telling_word_counts(spark):
+    # Made-up texts: 90 rude words, each in six toxic examples.
+    rows = [(i, f"w{i} w{i % 7} " + f"rude{i % 90}" * (i < 540), int(i < 540)) for i in range(2500)]
+    examples = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int"),
+                              spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, toxic int"))
+    docs = spark.createDataFrame([(i, f"rude{i}") for i in range(90)], "doc_id long, text string")
+    assert all(r.toxicity.score > 0.5 and r.toxicity.evidence for r in toxicity.with_scores(docs, examples).collect())
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)]])
 def test_without_two_kinds_of_labels(spark, labels):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
