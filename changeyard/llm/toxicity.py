@@ -1,17 +1,22 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the words that labelled toxic examples use far
-more than others. The examples with the highest cosine vote, each by its
-cosine. An inverted index finds them exactly: its postings lie in blocks of
-examples, and a block whose largest weights cannot reach the best so far is
-not read. A text with none of these words gets the share of toxic ones among
-the examples like it.
+Texts are TF-IDF vectors over all words of the labelled examples. A word that
+toxic examples use more than others weighs more, by how unlikely that is to be
+chance; otherwise the topic of a text would outweigh a single rude word. The
+examples with the highest cosine vote, each by its cosine. They are found
+exactly: common words are multiplied as a dense matrix for many texts at once,
+all others are looked up in an inverted index. One task builds the index and
+writes it to the session's shared folder, where the workers read it.
 """
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,30 +24,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from changeyard.llm.shared import stored
+from changeyard.llm.shared import file_system, stored
 from changeyard.llm.words import byte_codes, hash_words
 from changeyard.sources.tables import read_table
+from changeyard.workspace import run_folder
 
 #: Labelled examples that are learnt from, at most about; the hash of the id picks them.
 EXAMPLES = 16_000
-#: A word counts if this share of toxic examples, and this many of them, use it.
-LEAST_SHARE, LEAST_EXAMPLES = 0.01, 3
-#: Log-likelihood ratio that a word has to reach (one in a thousand by chance).
+#: Log-likelihood ratio from which a word tells toxic texts from others (one in a thousand by chance).
 LEAST_RATIO = 10.83
 #: Examples that vote.
 NEAREST = 15
-#: Weight of the overall share of toxic examples among the votes.
+#: Weight of the expected share of toxic examples among the votes.
 PRIOR_WEIGHT = 1.0
-#: Examples in a block of postings.
-BLOCK = 64
+#: A word is common if at least one in so many examples uses it.
+COMMON = 16
+#: Texts compared with the examples at a time.
+BATCH = 64
 #: Score from which a text is called toxic.
 THRESHOLD = 0.3
 
 #: Words are runs of letters and digits; punctuation parts them.
 LETTERS = byte_codes(b"'" + bytes(range(48, 58)) + bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256)))
 
+#: Term numbers, and a count or weight of each.
+Terms = tuple[np.ndarray, np.ndarray]
 
-def term_counts(texts: list[bytes], terms: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+
+def term_counts(texts: list[bytes], terms: np.ndarray) -> list[Terms]:
     """(term numbers, counts) of each text, for hashed and sorted ``terms``."""
     hashes, counts = hash_words(texts, LETTERS)
     if not len(terms):
@@ -53,114 +62,133 @@ def term_counts(texts: list[bytes], terms: np.ndarray) -> list[tuple[np.ndarray,
     return [np.unique(place[hit[a:b]], return_counts=True) for a, b in zip(borders, borders[1:])]
 
 
+class Example(NamedTuple):
+    """A labelled text: the numbers of its terms, and how often it uses each."""
+
+    doc_id: int
+    toxic: int
+    terms: np.ndarray
+    counts: np.ndarray
+
+
 @dataclass
 class Examples:
     """Inverted index over the vectors of labelled examples."""
 
     terms: np.ndarray
+    #: Weight of each term: its rarity, raised for terms of toxic examples.
     rarity: np.ndarray
+    #: Whether a term tells toxic examples from others.
+    telling: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    #: Examples and weights by term, and where the postings of each (term, block) begin.
+    #: Examples and weights by term, and where the postings of each term begin.
     postings: np.ndarray
     weights: np.ndarray
     offsets: np.ndarray
-    #: Largest weight of each (term, block).
-    most: np.ndarray
+    #: Share of toxic ones among all examples, and among those without telling terms.
     prior: float
-    without_terms: float
-
-    def vector(self, found: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    without_telling: float
+
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """(row of each term or -1, weights of the common terms by example)."""
+        chosen = np.flatnonzero(np.diff(self.offsets) * COMMON >= max(1, len(self.ids)))
+        rows, dense = np.full(len(self.terms), -1), np.zeros((len(chosen), len(self.ids)))
+        rows[chosen] = np.arange(len(chosen))
+        for row, term in zip(dense, chosen):
+            own = slice(self.offsets[term], self.offsets[term + 1])
+            row[self.postings[own]] = self.weights[own]
+        return rows, dense
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "common"}
+
+    def vector(self, found: Terms) -> np.ndarray:
         weights = (1 + np.log(found[1])) * self.rarity[found[0]]
         return weights / np.sqrt((weights ** 2).sum())
 
-    def nearest(self, terms: np.ndarray, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(examples, cosines) of the nearest examples, nearest first, ties to the smaller number."""
-        bounds = vector @ self.most[terms]
-        promising = np.argsort(-bounds, kind="stable")
-        best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        at, step = 0, 4
-        while at < len(promising):
-            least = cosines[-1] - 1e-9 if len(best) == NEAREST else 0
-            blocks = promising[at:at + step]
-            blocks = blocks[(bounds[blocks] > 0) & (bounds[blocks] >= least)]
-            if not len(blocks):
-                break
-            begin = self.offsets[terms[:, None], blocks].ravel()
-            sizes = self.offsets[terms[:, None], blocks + 1].ravel() - begin
+    def cosines(self, vectors: list[Terms]) -> np.ndarray:
+        """Cosine of each vector (terms, weights) with every example."""
+        rows, dense = self.common
+        queries = np.zeros((len(vectors), len(dense)))
+        for query, (terms, vector) in zip(queries, vectors):
+            is_common = rows[terms] >= 0
+            query[rows[terms[is_common]]] = vector[is_common]
+        cosines = queries @ dense
+        for row, (terms, vector) in zip(cosines, vectors):
+            rare = rows[terms] < 0
+            begin, sizes = self.offsets[terms[rare]], self.offsets[terms[rare] + 1] - self.offsets[terms[rare]]
             postings = np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
-            weights = np.repeat(np.repeat(vector, len(blocks)), sizes) * self.weights[postings]
-            scores = np.bincount(self.postings[postings], weights)
-            own = np.flatnonzero(scores)
-            best, cosines = np.append(best, own), np.append(cosines, scores[own])
-            order = np.lexsort((best, -cosines.round(9)))[:NEAREST]
-            best, cosines = best[order], cosines[order]
-            at, step = at + step, 2 * step
-        return best, cosines
-
-    def score(self, found: tuple[np.ndarray, np.ndarray]) -> tuple[float, list[int]]:
-        """Share of toxic votes, and the examples that voted."""
-        if not len(found[0]):
-            return self.without_terms, []
-        best, cosines = self.nearest(found[0], self.vector(found))
-        votes = (cosines * self.toxic[best]).sum() + PRIOR_WEIGHT * self.prior
-        return float(votes / (cosines.sum() + PRIOR_WEIGHT)), self.ids[best].tolist()
-
-
-def build_index(terms: np.ndarray, rows: list) -> Examples:
-    """Index of rows with ``doc_id``, ``toxic``, ``terms`` and ``counts``."""
-    # Examples that share their rarest words lie together, which keeps the blocks' largest weights apart.
-    used = np.bincount([t for r in rows for t in r.terms], minlength=len(terms))
-    rarity = np.log1p(len(rows) / np.maximum(used, 1))
-    toxic_share = (sum(r.toxic for r in rows) + 0.5) / (len(rows) + 1)
-    bare = [r.toxic for r in rows if not r.terms]
-    rows = sorted((r for r in rows if r.terms), key=lambda r: (sorted(r.terms, key=lambda t: -rarity[t]), r.doc_id))
-    blocks = -(-len(rows) // BLOCK)
-    index = Examples(terms, rarity, np.array([r.doc_id for r in rows], np.int64), np.array([r.toxic for r in rows], float),
-                     np.zeros(0, np.int64), np.zeros(0), np.zeros((len(terms), blocks + 1), np.int64),
-                     np.zeros((len(terms), blocks)), toxic_share, (sum(bare) + toxic_share) / (len(bare) + 1))
-    found = [(t, e, w) for e, r in enumerate(rows)
-             for t, w in zip(r.terms, index.vector((np.array(r.terms), np.array(r.counts))).tolist())]
-    if found:
-        term, example, weight = (np.array(column) for column in zip(*sorted(found)))
-        index.postings, index.weights = example, weight
-        index.offsets = np.searchsorted(term * (blocks + 1) + example // BLOCK,
-                                        np.arange(len(terms))[:, None] * (blocks + 1) + np.arange(blocks + 1))
-        np.maximum.at(index.most, (term, example // BLOCK), weight)
-    return index
-
-
-def telling_terms(examples: DataFrame, toxic: int, others: int) -> np.ndarray:
-    """Sorted hashes of all words that toxic examples use significantly more than others, by log-likelihood ratio."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, counts = hash_words([t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()], LETTERS)
-            row = np.repeat(np.arange(len(counts)), counts)
-            order = np.lexsort((row, hashes))
-            hashes, row = hashes[order], row[order]
-            new = np.append(True, (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1]))[:len(hashes)]
-            hashes, flags = hashes[new], batch["toxic"].to_numpy()[row[new]]
-            terms, place = np.unique(hashes, return_inverse=True)
-            bad = np.bincount(place, flags, len(terms)).astype(np.int64)
-            yield pa.RecordBatch.from_pydict({"term": terms.view(np.int64), "bad": bad,
-                                              "good": np.bincount(place, minlength=len(terms)) - bad})
-
-    def part(observed, total, rate):
-        return observed * F.log(F.greatest(observed, F.lit(0.5)) / (total * rate))
-
-    rate = (F.col("bad") + F.col("good")) / (toxic + others)
-    ratio = 2 * (part(F.col("bad"), toxic, rate) + part(F.col("good"), others, rate)
-                 + part(toxic - F.col("bad"), toxic, 1 - rate) + part(others - F.col("good"), others, 1 - rate))
-    least = max(LEAST_EXAMPLES, LEAST_SHARE * toxic)
-    chosen = (examples.select("text", "toxic").mapInArrow(count, "term long, bad long, good long")
-              .groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-              .where((F.col("bad") >= least) & (F.col("bad") * others > F.col("good") * toxic) & (rate < 1))
-              .where(ratio >= LEAST_RATIO).select("term"))
-    return np.sort(np.array([r.term for r in chosen.collect()], np.int64).view(np.uint64))
-
-
-def learn(docs: DataFrame, labels: DataFrame) -> Examples:
-    """Index of about ``EXAMPLES`` labelled documents at most.
+            row += np.bincount(self.postings[postings], np.repeat(vector[rare], sizes) * self.weights[postings], len(row))
+        return cosines
+
+    def all_nearest(self, vectors: list[Terms]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """(examples, cosines) of the nearest examples of each vector, nearest first, ties to the smaller number."""
+        if not len(self.ids):
+            return [(np.zeros(0, np.int64), np.zeros(0))] * len(vectors)
+        cosines, last = self.cosines(vectors), max(0, len(self.ids) - NEAREST)
+        found = []
+        for row, least in zip(cosines, np.partition(cosines, last, axis=1)[:, last]):
+            best = np.flatnonzero((row > 0) & (row >= least - 2e-9))
+            best = best[np.lexsort((best, -row[best].round(9)))[:NEAREST]]
+            found.append((best, row[best]))
+        return found
+
+    def nearest(self, terms: np.ndarray, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`all_nearest` for one vector."""
+        return self.all_nearest([(terms, vector)])[0]
+
+    def scores(self, texts: list[Terms]) -> list[tuple[float, list[int]]]:
+        """Share of toxic votes, and the examples that voted, for the (terms, counts) of each text."""
+        rows = [(self.without_telling, [])] * len(texts)
+        known = [i for i, (terms, _) in enumerate(texts) if len(terms)]
+        for at in range(0, len(known), BATCH):
+            part = known[at:at + BATCH]
+            for i, (best, cosines) in zip(part, self.all_nearest([(texts[i][0], self.vector(texts[i])) for i in part])):
+                prior = self.prior if self.telling[texts[i][0]].any() else self.without_telling
+                votes = (cosines * self.toxic[best]).sum() + PRIOR_WEIGHT * prior
+                rows[i] = float(votes / (cosines.sum() + PRIOR_WEIGHT)), self.ids[best].tolist()
+        return rows
+
+
+def toxic_ratio(toxic_uses: np.ndarray, uses: np.ndarray, toxic: int, examples: int) -> np.ndarray:
+    """Log-likelihood ratio of terms that toxic examples use more than others; 0 for all other terms."""
+    def part(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return observed * np.log(np.maximum(observed, 0.5) / np.maximum(expected, 1e-9))
+
+    others, rate = examples - toxic, uses / max(1, examples)
+    ratio = 2 * (part(toxic_uses, toxic * rate) + part(uses - toxic_uses, others * rate)
+                 + part(toxic - toxic_uses, toxic * (1 - rate)) + part(others - uses + toxic_uses, others * (1 - rate)))
+    return np.where(toxic_uses * others > (uses - toxic_uses) * toxic, np.maximum(ratio, 0), 0)
+
+
+def build_index(terms: np.ndarray, rows: list[Example]) -> Examples:
+    """Index of labelled examples over hashed and sorted ``terms``."""
+    rows = sorted(rows, key=lambda r: (r.doc_id, np.asarray(r.terms, np.int64).tobytes()))
+    toxic = np.array([r.toxic for r in rows], float)
+    sizes = np.array([len(r.terms) for r in rows], np.int64)
+    term = np.concatenate([np.zeros(0, np.int64), *(np.asarray(r.terms, np.int64) for r in rows)])
+    count = np.concatenate([np.zeros(0), *(np.asarray(r.counts, float) for r in rows)])
+    example = np.repeat(np.arange(len(rows)), sizes)
+    uses = np.bincount(term, minlength=len(terms))
+    ratio = toxic_ratio(np.bincount(term, toxic[example], len(terms)), uses, toxic.sum(), len(rows))
+    rarity, telling = np.log1p(len(rows) / np.maximum(uses, 1)) * (1 + ratio), ratio >= LEAST_RATIO
+    prior = (toxic.sum() + 0.5) / (len(rows) + 1)
+    plain = toxic[np.bincount(example, telling[term], len(rows)) == 0]
+    # Texts without words are like no other.
+    used = sizes > 0
+    example = (np.cumsum(used) - 1)[example]
+    weight = (1 + np.log(count)) * rarity[term]
+    weight /= np.sqrt(np.bincount(example, weight ** 2))[example]
+    order = np.argsort(term, kind="stable")
+    return Examples(terms, rarity, telling, np.array([r.doc_id for r in rows], np.int64)[used], toxic[used],
+                    example[order].astype(np.int32), weight[order], np.append(0, np.cumsum(uses)),
+                    prior, (plain.sum() + prior) / (len(plain) + 1))
+
+
+def learn(docs: DataFrame, labels: DataFrame) -> str | None:
+    """File with the index of about ``EXAMPLES`` labelled documents at most; None if there are none.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; rows with null in either
     are left out, and any 1 makes a repeated id toxic). Examples with the same
@@ -175,33 +203,57 @@ def learn(docs: DataFrame, labels: DataFrame) -> Examples:
                       .groupBy(F.xxhash64("text").alias("hash"))
                       .agg(F.min(F.struct("doc_id", "text")).alias("one"), F.max("toxic").alias("toxic"))
                       .select("one.*", "toxic"), "labelled_examples")
-    sizes = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
-    terms = telling_terms(examples, sizes.get(1, 0), sizes.get(0, 0)) if len(sizes) == 2 else np.zeros(0, np.uint64)
-
-    @arrow_udf("struct<terms: array<long>, counts: array<long>>")
-    def vectors(texts: pa.Array) -> pa.Array:
-        found = term_counts([t or b"" for t in texts.cast(pa.binary()).to_pylist()], terms)
-        return pa.array([{"terms": t.tolist(), "counts": c.tolist()} for t, c in found],
-                        pa.struct([("terms", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))]))
 
-    return build_index(terms, examples.select("doc_id", "toxic", vectors("text").alias("v"))
-                       .select("doc_id", "toxic", "v.*").collect())
-
-
-def with_scores(docs: DataFrame, examples: Examples) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, sizes = hash_words([t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()], LETTERS)
+            found = [np.unique(own, return_counts=True) for own in np.split(hashes, np.cumsum(sizes)[:-1])]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"], "toxic": batch["toxic"], "hashes": [h.tobytes() for h, _ in found],
+                "counts": [c.tobytes() for _, c in found]})
+
+    folder = run_folder(docs.sparkSession, "toxicity_index")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))]
+        terms = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(h, np.uint64) for _, _, h, _ in found)]))
+        index = build_index(terms, [Example(i, toxic, np.searchsorted(terms, np.frombuffer(h, np.uint64)),
+                                            np.frombuffer(c, np.int64)) for i, toxic, h, c in found])
+        store, root = file_system(folder)
+        store.create_dir(root)
+        name = f"{uuid.uuid4().hex}.index"
+        with store.open_output_stream(f"{root}/{name}") as out:
+            pickle.dump(index, out, protocol=5)
+        yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"]})
+
+    built = (examples.mapInArrow(count, "doc_id long, toxic long, hashes binary, counts binary")
+             .repartition(1).mapInArrow(build, "path string").collect())
+    return built[0].path if built else None
+
+
+@lru_cache(maxsize=1)
+def _index(path: str | None) -> Examples:
+    if path is None:
+        return build_index(np.zeros(0, np.uint64), [])
+    store, place = file_system(path)
+    with store.open_input_stream(place) as stored_index:
+        return pickle.load(stored_index)
+
+
+def with_scores(docs: DataFrame, examples: str | None) -> DataFrame:
     """``docs`` with ``toxicity``: a ``score`` from 0 to 1 and the ids of the ``evidence``, nearest example first.
 
-    Every text is read whole. Null and empty texts are scored like any text without telling words.
+    ``examples`` is what :func:`learn` returns. Every text is read whole. A text without any word of the examples has no evidence,
+    and gets the share of toxic ones among the examples without telling words.
     """
-    index = docs.sparkSession.sparkContext.broadcast(examples)
     kind = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.int64()))])
 
     @arrow_udf("struct<score: double, evidence: array<long>>")
     def toxicity(texts: pa.Array) -> pa.Array:
-        rows = []
+        index, rows = _index(examples), []
         for at in range(0, len(texts), 512):
             part = [t or b"" for t in texts[at:at + 512].cast(pa.binary()).to_pylist()]
-            rows += [index.value.score(found) for found in term_counts(part, index.value.terms)]
+            rows += index.scores(term_counts(part, index.terms))
         return pa.array([{"score": score, "evidence": ids} for score, ids in rows], kind)
 
     return docs.withColumn("toxicity", toxicity("text"))

@@ -64,6 +64,17 @@ def test_every_telling_word_counts(spark):
     assert all(r.toxicity.score > 0.5 and r.toxicity.evidence for r in toxicity.with_scores(docs, examples).collect())
 
 
+def test_all_words_find_examples(spark):
+    # Made-up texts; one rude word stands in a single toxic example.
+    rows = [*made_up_documents(300, 4), (300, "w1 w2 blighter", True)]
+    examples = toxicity.learn(spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string"),
+                              spark.createDataFrame([(i, int(t)) for i, _, t in rows], "doc_id long, toxic int"))
+    docs = spark.createDataFrame([(1, rows[1][1]), (2, "Blighter!")], "doc_id long, text string")
+    plain, rude = (r.toxicity for r in toxicity.with_scores(docs, examples).orderBy("doc_id").collect())
+    assert plain.evidence[0] == 1 and len(plain.evidence) == toxicity.NEAREST and plain.score < toxicity.THRESHOLD
+    assert rude.evidence == [300] and rude.score > toxicity.THRESHOLD
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)]])
 def test_without_two_kinds_of_labels(spark, labels):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
