@@ -26,8 +26,8 @@ from changeyard.sources.tables import read_table
 
 #: Trees, each over its own part of the bits.
 TREES = 3
-#: Fingerprints from which the trees are grown. Every fingerprint is then sent down them.
-TREE_SAMPLE = 200_000
+#: Part of the fingerprints from which the trees are grown, and how many at most, about. All are then sent down the trees.
+SAMPLE_SHARE, TREE_SAMPLE = 0.02, 200_000
 #: Fingerprints that one leaf should hold.
 LEAF = 2_000
 #: Fewest sampled fingerprints by which a leaf is split off.
@@ -117,17 +117,20 @@ def leaf_links(values: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(members or none), np.concatenate(roots or none)
 
 
+def tree_sample(distinct: DataFrame) -> tuple[np.ndarray, float]:
+    """(sorted sample of the fingerprints, the share of them that it holds); the hash picks the same on every run."""
+    share = min(SAMPLE_SHARE, TREE_SAMPLE / max(distinct.count(), 1))
+    picked = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    return np.sort(picked.toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64)), share
+
+
 def linked_fingerprints(distinct: DataFrame, distance: int) -> DataFrame:
     """Links (``member``, ``root``) that join all fingerprints within ``distance`` bits into their groups.
 
     ``distinct`` has a column ``fingerprint`` without repeats.
     """
     reach = distance // TREES
-    count = distinct.count()
-    share = min(1.0, TREE_SAMPLE / max(count, 1))
-    # The hash picks the same sample on every run.
-    picked = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    sample = np.sort(picked.toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64))
+    sample, share = tree_sample(distinct)
     bits = np.array_split(np.arange(64), TREES)
     parts = [np.uint64(sum(1 << int(b) for b in own)) for own in bits]
     trees = [grow(sample, reach, LEAF * share, part, np.random.default_rng(7)) for part in parts]

@@ -55,6 +55,7 @@ def near_values(n, seed=3):
 @pytest.mark.parametrize("distance", [4, 7])
 def test_groups_equal_brute_force(spark, monkeypatch, distance):
     monkeypatch.setattr(simhash, "LEAF", 60)
+    monkeypatch.setattr(simhash, "LEAF_SAMPLE", 2)
     values = near_values(500)
     frame = spark.createDataFrame([(v - 2**64 if v >> 63 else v,) for v in values], "fingerprint long")
     found = simhash.with_components(frame, distance).collect()
@@ -68,6 +69,11 @@ def test_groups_equal_brute_force(spark, monkeypatch, distance):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, wanted.values()))
 
 
+def test_trees_grow_from_a_small_part(spark):
+    sample, share = simhash.tree_sample(spark.range(20_000).selectExpr("id as fingerprint"))
+    assert 0 < len(sample) < 1000 and share < 0.05
+
+
 def test_documents(spark):
     rows = [(10 + i, t, "x") for i, t in enumerate(TEXTS)] + [(None, "one", "x"), (13, "One", "y"), (None, "lone some", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, `group` string")
