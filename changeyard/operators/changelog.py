@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changeyard.schemas import DELETE, INSERT
 
 
-def _repeat(df: DataFrame, count_col: str) -> DataFrame:
+def repeated(df: DataFrame, count_col: str) -> DataFrame:
     """Each row repeated ``count_col`` times (a positive integer); the column is dropped."""
     return (df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int"))))
             .drop("_copy", count_col))
@@ -29,7 +29,7 @@ def diff(before: DataFrame, after: DataFrame, change: str = "change") -> DataFra
     net = signed.groupBy(*cols).agg(F.sum("_sign").alias("_net")).where(F.col("_net") != 0)
     tagged = net.select(*cols, F.abs("_net").alias("_n"),
                         F.when(F.col("_net") > 0, F.lit(INSERT)).otherwise(F.lit(DELETE)).alias(change))
-    return _repeat(tagged, "_n")
+    return repeated(tagged, "_n")
 
 
 def replay(changes: DataFrame, columns: Sequence[str] | None = None, change: str = "change") -> DataFrame:
@@ -39,7 +39,7 @@ def replay(changes: DataFrame, columns: Sequence[str] | None = None, change: str
     shows them.
     """
     net = net_counts(changes, columns, change).where(F.col("net") > 0)
-    return _repeat(net, "net")
+    return repeated(net, "net")
 
 
 def net_counts(changes: DataFrame, columns: Sequence[str] | None = None, change: str = "change") -> DataFrame:

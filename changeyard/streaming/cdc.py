@@ -3,21 +3,21 @@
 The topics are read as streams of messages (from Kafka, or here from landed
 message tables read as file streams); the archives are static history.
 
-The detail stream tags both decoded topics into one stream, fetches the
-archived history of each registration the first time it is seen (a
-streaming de-duplication of keys joined to the static archives), reduces
-every input partition to the rows at its own top sequence per registration
-and side, and groups by registration into one stateful processor that emits
-the detail's insert/delete changelog. The totals layer reads that changelog
-as a stream of its own and keeps retracting sums per taxpayer.
+The detail stream tags both decoded topics into one stream, reduces every
+input partition to the rows at its own top sequence per registration and side,
+and groups by registration into one stateful processor that emits the detail's
+insert/delete changelog. The archives are read once: their latest versions are
+the processor's initial state. The totals layer reads that changelog as a
+stream of its own and keeps retracting sums per taxpayer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,7 @@ from changeyard.sources.messages import landed_message_stream
 from changeyard.sources.tables import read_table
 from changeyard.streaming import processors as P
 from changeyard.streaming.runner import run_available, use_rocksdb_state
-from changeyard.streaming.sinks import BatchLog, SnapshotTable
+from changeyard.streaming.sinks import BatchLog, PartedTable
 from changeyard.workspace import run_folder
 
 # One schema for records of both sides, told apart by ``side``.
@@ -44,45 +44,51 @@ TAGGED = T.StructType([
     T.StructField("tax_amount", S.AMOUNT),
     T.StructField("item_code", T.StringType()),
     T.StructField("levy_id", T.StringType()),
+    T.StructField("arrived_ms", T.LongType()),
 ])
 
 DETAIL_CHANGE = T.StructType(list(S.DETAIL.fields) + [T.StructField("change", T.StringType())])
 LEVY_CHANGE = T.StructType(list(S.LEVY.fields) + [T.StructField("change", T.StringType())])
 TOTAL_CHANGE = T.StructType(list(S.PAYER_TOTAL.fields) + [T.StructField("change", T.StringType())])
 
-DETAIL_TTL_MS = 12 * 3600 * 1000
+#: How long a registration may be idle before it is forgotten, and how far the stream's time trails its newest message.
+DETAIL_IDLE_MS, DETAIL_DELAY = 12 * 3600 * 1000, "2 hours"
+
+
+def _arrival(records: DataFrame) -> Column:
+    return (F.unix_millis("broker_ts") if "broker_ts" in records.columns else F.lit(None).cast("long")).alias("arrived_ms")
 
 
 def tag_levy(levy: DataFrame) -> DataFrame:
     """Levy records in the tagged two-sided schema."""
     return levy.select(F.lit(P.LEVY_SIDE).alias("side"), "reg_id", "seq", "op", "etl_date",
-                       F.lit(None).cast("string").alias("taxpayer_id"), "tax_amount", "item_code", "levy_id")
+                       F.lit(None).cast("string").alias("taxpayer_id"), "tax_amount", "item_code", "levy_id", _arrival(levy))
 
 
 def tag_payer(payer: DataFrame) -> DataFrame:
     """Payer records in the tagged two-sided schema."""
     return payer.select(F.lit(P.PAYER_SIDE).alias("side"), "reg_id", "seq", "op", "etl_date", "taxpayer_id",
-                        F.lit(None).cast(S.AMOUNT).alias("tax_amount"),
-                        F.lit(None).cast("string").alias("item_code"), F.lit(None).cast("string").alias("levy_id"))
+                        F.lit(None).cast(S.AMOUNT).alias("tax_amount"), F.lit(None).cast("string").alias("item_code"),
+                        F.lit(None).cast("string").alias("levy_id"), _arrival(payer))
 
 
 def _versioned(df: DataFrame) -> DataFrame:
     return df.where(F.col("reg_id").isNotNull() & F.col("seq").isNotNull())
 
 
-def _local_top(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Within one input partition, keep only the rows at the top sequence of their side and key.
+def _local_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each batch of rows, only those at the top sequence of their side and registration.
 
-    A row below the top of its own partition can never be a latest
-    version, so dropping it early is exact; it bounds what a hot
-    registration sends through the shuffle to the partitions' tied tops.
+    A row below that can never be a latest version, so dropping it early is
+    exact; it bounds what a hot registration sends through the shuffle. The
+    rows that stay carry the last arrival of all.
     """
-    for pdf in batches:
-        if len(pdf) == 0:
-            yield pdf
-            continue
-        top = pdf.groupby(["side", "reg_id"], sort=False, dropna=False)["seq"].transform("max")
-        yield pdf[pdf["seq"] == top]
+    for batch in batches:
+        rows = batch.select(["side", "reg_id", "seq", "arrived_ms"]).to_pandas()
+        groups = rows.groupby(["side", "reg_id"], sort=False)
+        last = pa.array(groups["arrived_ms"].transform("max"), pa.int64(), from_pandas=True)
+        batch = batch.set_column(batch.schema.get_field_index("arrived_ms"), "arrived_ms", last)
+        yield batch.filter(pa.array((groups["seq"].transform("max") == rows["seq"]).to_numpy(bool)))
 
 
 def _keys_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,35 +100,67 @@ def _keys_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"reg_id": list(new)}, dtype=object)
 
 
+def latest_history(history: DataFrame) -> DataFrame:
+    """One row for each registration of tagged ``history``: the highest sequence of each side, and the records there as JSON."""
+    place = F.rank().over(Window.partitionBy("reg_id", "side").orderBy(F.desc("seq")))
+    columns = []
+    for side, name, fields in ((P.LEVY_SIDE, "levy", P.LEVY_RECORD), (P.PAYER_SIDE, "payer", P.PAYER_RECORD)):
+        own = F.col("side") == side
+        record = F.array(*(F.col(f).cast("string") for f in fields))
+        columns += [F.max(F.when(own, F.col("seq"))).alias(f"{name}_seq"),
+                    F.to_json(F.collect_set(F.when(own, record))).alias(name)]
+    return history.withColumn("place", place).where("place = 1").groupBy("reg_id").agg(*columns)
+
+
 def detail_changes(levy_messages: DataFrame, payer_messages: DataFrame, levy_archive: DataFrame,
-                   payer_archive: DataFrame, ttl_ms: int | None = None) -> DataFrame:
+                   payer_archive: DataFrame, idle_ms: int | None = None) -> DataFrame:
     """Streaming changelog (``change`` I/D) of the warehouse detail.
 
     ``levy_messages`` and ``payer_messages`` are message streams; the
-    archives are static. Each registration's history is fetched from both
-    archives once, in the micro-batch that first sees it. With ``ttl_ms`` a
-    registration idle that long is forgotten. It may come back in any
-    micro-batch, so each one fetches the history of all its registrations;
-    the archives should by then hold what arrived before the idle time.
+    archives are static. The first micro-batch loads the latest versions of
+    both archives into the state, and no later one reads them.
+
+    With ``idle_ms`` a registration is forgotten once it has been idle that
+    long in the stream's own time. It may come back in any micro-batch, so each
+    one then looks the history of its registrations up in the archives, which
+    should by then hold what arrived before the idle time. The changelog also
+    has ``RESTART`` rows, for :func:`write_after_restarts`.
     """
-    live = _versioned(tag_levy(decode.levy_changes(levy_messages))
-                      .unionByName(tag_payer(decode.payer_changes(payer_messages))))
+    live = _versioned(tag_levy(decode.decode_levy_messages(levy_messages).where("reason is null"))
+                      .unionByName(tag_payer(decode.decode_payer_messages(payer_messages).where("reason is null"))))
     history = _versioned(tag_levy(levy_archive).unionByName(tag_payer(payer_archive)))
-    keys = live.select("reg_id")
-    if ttl_ms is None:
-        first_seen = keys.dropDuplicates(["reg_id"])
-    else:
-        first_seen = keys.mapInPandas(_keys_once, "reg_id string")
-    fetched = first_seen.join(history, "reg_id").select(*TAGGED.names)
-    records = live.select(*TAGGED.names).unionByName(fetched).mapInPandas(_local_top, TAGGED)
-    return records.groupBy("reg_id").transformWithState(
-        P.LatestVersionJoin(emit="detail", ttl_ms=ttl_ms), DETAIL_CHANGE, "Append", "None")
+    if idle_ms is None:
+        return live.mapInArrow(_local_top, TAGGED).groupBy("reg_id").transformWithState(
+            P.LatestVersionJoin(), DETAIL_CHANGE, "Append", "None", initialState=latest_history(history).groupBy("reg_id"))
+    live = live.withColumn("arrived", F.timestamp_millis("arrived_ms")).withWatermark("arrived", DETAIL_DELAY).drop("arrived")
+    fetched = live.select("reg_id").mapInPandas(_keys_once, "reg_id string").join(history, "reg_id").select(*TAGGED.names)
+    return live.unionByName(fetched).mapInArrow(_local_top, TAGGED).groupBy("reg_id").transformWithState(
+        P.LatestVersionJoin(idle_ms=idle_ms), DETAIL_CHANGE, "Append", "EventTime")
+
+
+def write_after_restarts(log: BatchLog) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for a changelog with forgotten registrations.
+
+    What the log holds of a registration that starts afresh is withdrawn,
+    unless the new rows repeat it.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            restarted = batch.where(F.col("change") == P.RESTART).select("reg_id")
+            published = log.net_counts(batch.sparkSession, upto=batch_id - 1).join(restarted, "reg_id", "left_semi")
+            withdrawn = batch.where(F.col("change") == S.DELETE).select(*S.DETAIL_COLUMNS).unionByName(
+                changelog.repeated(published, "net").select(*S.DETAIL_COLUMNS))
+            log.write(changelog.diff(withdrawn, batch.where(F.col("change") == S.INSERT).select(*S.DETAIL_COLUMNS)), batch_id)
+        finally:
+            batch.unpersist()
+    return write
 
 
 def latest_levy_changes(levy_messages: DataFrame) -> DataFrame:
     """Streaming changelog of the latest live levy version per registration (no history)."""
     live = _versioned(tag_levy(decode.levy_changes(levy_messages)))
-    records = live.mapInPandas(_local_top, TAGGED)
+    records = live.mapInArrow(_local_top, TAGGED)
     return records.groupBy("reg_id").transformWithState(
         P.LatestVersionJoin(emit="levy"), LEVY_CHANGE, "Append", "None")
 
@@ -157,21 +195,28 @@ def _archives(spark: SparkSession, folder: str):
             read_table(spark, folder, PAYER_ARCHIVE_TABLE).select(*S.PAYER_FIELDS))
 
 
-def run_detail_stream(spark: SparkSession, folder: str, run: str, ttl_ms: int | None = None,
-                      max_files: int | None = None) -> BatchLog:
+def run_detail_stream(spark: SparkSession, folder: str, run: str, idle_ms: int | None = None,
+                      max_files: int | None = None, compact_every: int | None = None,
+                      write: Callable[[DataFrame, int], None] | None = None) -> BatchLog:
     """Run the detail stream into the changelog table ``{run}/detail_changes``; returns that table.
 
-    Messages that cannot be decoded go to ``{run}/cdc_rejects``, by a stream of their own.
+    Messages that cannot be decoded go to ``{run}/cdc_rejects``, by a stream of their own. With
+    ``compact_every`` the changelog is compacted after each so many micro-batches. ``write`` replaces
+    the function that stores a micro-batch in the changelog.
     """
-    use_rocksdb_state(spark)
     levy_msgs, payer_msgs = _topic_streams(spark, folder, max_files)
     run_available(rejected_messages(levy_msgs, payer_msgs).writeStream.format("parquet")
                   .option("path", f"{run}/cdc_rejects").option("checkpointLocation", f"{run}/checkpoints/rejects"))
-    changes = detail_changes(levy_msgs, payer_msgs, *_archives(spark, folder), ttl_ms=ttl_ms)
+    changes = detail_changes(levy_msgs, payer_msgs, *_archives(spark, folder), idle_ms=idle_ms)
     log = BatchLog(f"{run}/detail_changes", DETAIL_CHANGE)
-    writer = (changes.writeStream.foreachBatch(log.writer())
-              .option("checkpointLocation", f"{run}/checkpoints/detail"))
-    run_available(writer)
+    write = write or (log.writer() if idle_ms is None else write_after_restarts(log))
+
+    def write_and_compact(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            log.compact(batch.sparkSession)
+
+    run_available(changes.writeStream.foreachBatch(write_and_compact).option("checkpointLocation", f"{run}/checkpoints/detail"))
     return log
 
 
@@ -193,19 +238,25 @@ def levy_detail_stream_job(spark: SparkSession, folder: str, run: str | None = N
 
 
 def levy_detail_stream_ttl_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
-    """The detail stream with registrations forgotten after 12 hours idle; returns its replay."""
-    log = run_detail_stream(spark, folder, run or run_folder(spark, "levy_detail_stream_ttl"), ttl_ms=DETAIL_TTL_MS)
+    """The detail stream with registrations forgotten after 12 to 16 hours idle; returns its replay."""
+    log = run_detail_stream(spark, folder, run or run_folder(spark, "levy_detail_stream_ttl"), idle_ms=DETAIL_IDLE_MS)
     return changelog.replay(log.read(spark), S.DETAIL_COLUMNS)
 
 
 def levy_detail_merge_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Merge each micro-batch of the detail changelog into a stored detail table; return the table."""
-    use_rocksdb_state(spark)
     run = run or run_folder(spark, "levy_detail_merge")
-    table = SnapshotTable(f"{run}/levy_detail", S.DETAIL)
+    table = PartedTable(f"{run}/levy_detail", S.DETAIL, ["reg_id"])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            table.merge_changelog(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     levy_msgs, payer_msgs = _topic_streams(spark, folder)
-    changes = detail_changes(levy_msgs, payer_msgs, *_archives(spark, folder))
-    run_available(changes.writeStream.foreachBatch(lambda df, bid: table.merge_changelog(df, bid))
+    run_available(detail_changes(levy_msgs, payer_msgs, *_archives(spark, folder)).writeStream.foreachBatch(merge)
                   .option("checkpointLocation", f"{run}/checkpoints/detail"))
     return table.read(spark)
 
@@ -223,14 +274,14 @@ def payer_total_merge_job(spark: SparkSession, folder: str, run: str | None = No
     """Upsert each micro-batch's changed totals into a stored table keyed by taxpayer; return it."""
     run = run or run_folder(spark, "payer_total_merge")
     detail_log = run_detail_stream(spark, folder, run)
-    table = SnapshotTable(f"{run}/payer_total", S.PAYER_TOTAL)
+    table = PartedTable(f"{run}/payer_total", S.PAYER_TOTAL, ["taxpayer_id"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         added = batch.where(F.col("change") == S.INSERT).select(*S.TOTAL_COLUMNS)
         removed = batch.where(F.col("change") == S.DELETE).select("taxpayer_id")
         batch.persist()
         try:
-            table.upsert(added, removed, batch_id, ["taxpayer_id"])
+            table.upsert(added, removed, batch_id)
         finally:
             batch.unpersist()
 

@@ -10,7 +10,6 @@ batch answer over everything read so far, whatever the batching.
 from __future__ import annotations
 
 import json
-import time
 from collections import Counter
 from collections.abc import Iterator
 from decimal import Decimal
@@ -27,7 +26,10 @@ PAYER_SIDE = "P"
 LEVY_RECORD = ("tax_amount", "item_code", "levy_id", "etl_date", "op")
 PAYER_RECORD = ("taxpayer_id", "etl_date", "op")
 _RECORD = {LEVY_SIDE: LEVY_RECORD, PAYER_SIDE: PAYER_RECORD}
-_TOP_SCHEMA = "seq long, records string"
+_VERSIONS = "levy_seq long, levy string, payer_seq long, payer string, published boolean, expires long"
+
+#: Marks a registration of which nothing is known any more, so that what was published of it has to be looked up.
+RESTART = "R"
 
 
 def _encode(records) -> str:
@@ -66,82 +68,80 @@ def _emit_diff(old: Counter, new: Counter, make_row) -> Iterator[Row]:
 class LatestVersionJoin(StatefulProcessor):
     """Latest versions per registration on the levy and payer sides, and their join.
 
-    Input rows, grouped by ``reg_id``: ``side`` ('L' or 'P'), ``seq`` and the
-    record fields of that side. Per side the state is the highest sequence
-    seen (whatever the flag, so a deleted registration keeps hiding older
-    versions) and the distinct records at that sequence.
+    Input rows, grouped by ``reg_id``: ``side`` ('L' or 'P'), ``seq``,
+    ``arrived_ms`` and the record fields of that side. Per side the state is
+    the highest sequence seen (whatever the flag, so a deleted registration
+    keeps hiding older versions) and the distinct records at that sequence.
+
+    Archived history comes as the initial state: one row per registration
+    with ``levy_seq``, ``levy``, ``payer_seq`` and ``payer``, the records as
+    JSON. Nothing is emitted for a registration before its first live change.
 
     ``emit="detail"`` emits the detail rows ``taxpayer_id, reg_id,
     tax_amount, levy_id, item_code, change``: every pair of a live payer
     record and a live levy record. ``emit="levy"`` emits the live levy
     records themselves: ``tax_amount, item_code, levy_id, reg_id, etl_date,
-    op, seq, change``. With ``ttl_ms`` a registration's state is forgotten
-    once it has gone that long without an update: when the registration
-    comes back, it starts afresh from what arrives, its archived history
-    included, and rows emitted earlier are withdrawn if they no longer hold.
+    op, seq, change``.
+
+    With ``idle_ms`` a timer deletes a registration's state once the stream's
+    time is that far past its last change, whether it comes back or not. A
+    registration without state first emits a row of only its ``reg_id`` and
+    the change ``RESTART``.
     """
 
-    def __init__(self, emit: str = "detail", ttl_ms: int | None = None):
+    def __init__(self, emit: str = "detail", idle_ms: int | None = None):
         if emit not in ("detail", "levy"):
             raise ValueError("emit must be 'detail' or 'levy'")
-        self.emit = emit
-        self.ttl_ms = ttl_ms
+        self.names = DETAIL_OUT if emit == "detail" else LEVY_OUT
+        self.idle_ms = idle_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = {
-            LEVY_SIDE: handle.getValueState("levy_top", _TOP_SCHEMA),
-            PAYER_SIDE: handle.getValueState("payer_top", _TOP_SCHEMA),
-        }
-        self.updated_at = handle.getValueState("updated_at", "ms long")
-
-    def _load(self, side: str):
-        v = self.state[side].get()
-        if v is None:
-            return None
-        return v[0], _decode(side, v[1])
+        self.handle = handle
+        self.versions = handle.getValueState("versions", _VERSIONS)
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        row = initialState
+        self.versions.update((row["levy_seq"], row["levy"], row["payer_seq"], row["payer"], False, None))
 
     def _output(self, reg_id, levy, payer) -> Counter:
-        out: Counter = Counter()
-        live_levy = [r for r in (levy[1] if levy else ()) if r[4] == LIVE_OP]
-        if self.emit == "levy":
-            for r in live_levy:
-                out[(r[0], r[1], r[2], reg_id, r[3], r[4], levy[0])] += 1
-            return out
-        live_payer = [r for r in (payer[1] if payer else ()) if r[2] == LIVE_OP]
-        for p in live_payer:
-            for r in live_levy:
-                out[(p[0], reg_id, r[0], r[2], r[1])] += 1
-        return out
+        live_levy = [r for r in levy[1] if r[4] == LIVE_OP]
+        if self.names == LEVY_OUT:
+            return Counter((r[0], r[1], r[2], reg_id, r[3], r[4], levy[0]) for r in live_levy)
+        return Counter((p[0], reg_id, r[0], r[2], r[1]) for p in payer[1] if p[2] == LIVE_OP for r in live_levy)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        reg_id = key[0]
-        old = {s: self._load(s) for s in (LEVY_SIDE, PAYER_SIDE)}
-        new = dict(old)
-        if self.ttl_ms is not None:
-            now, last = int(time.time() * 1000), self.updated_at.get()
-            if last is not None and now - last[0] > self.ttl_ms:
-                for side, state in self.state.items():
-                    state.clear()
-                    new[side] = None
-            self.updated_at.update((now,))
+        reg_id, stored = key[0], self.versions.get()
+        levy_seq, levy, payer_seq, payer, published, expires = stored or (None, "[]", None, "[]", False, None)
+        old = {LEVY_SIDE: (levy_seq, _decode(LEVY_SIDE, levy)), PAYER_SIDE: (payer_seq, _decode(PAYER_SIDE, payer))}
+        new, last = dict(old), None
         for r in rows:
-            seq = r["seq"]
-            if seq is None:
-                continue
-            side = r["side"]
-            rec = tuple(r[f] for f in _RECORD[side])
-            cur = new[side]
-            if cur is None or seq > cur[0]:
-                new[side] = (seq, {rec})
-            elif seq == cur[0] and rec not in cur[1]:
-                new[side] = (seq, cur[1] | {rec})
-        for side in (LEVY_SIDE, PAYER_SIDE):
-            if new[side] is not None and new[side] is not old[side]:
-                self.state[side].update((new[side][0], _encode(new[side][1])))
-        before = self._output(reg_id, old[LEVY_SIDE], old[PAYER_SIDE])
+            side, seq = r["side"], r["seq"]
+            if r["arrived_ms"] is not None:
+                last = max(last or 0, r["arrived_ms"])
+            record, (top, records) = tuple(r[f] for f in _RECORD[side]), new[side]
+            if top is None or seq > top:
+                new[side] = (seq, {record})
+            elif seq == top and record not in records:
+                new[side] = (seq, records | {record})
+        if self.idle_ms is not None and last is not None and (expires is None or last + self.idle_ms > expires):
+            if expires is not None:
+                self.handle.deleteTimer(expires)
+            expires = last + self.idle_ms
+            self.handle.registerTimer(expires)
+        texts = [text if new[side] is old[side] else _encode(new[side][1])
+                 for side, text in ((LEVY_SIDE, levy), (PAYER_SIDE, payer))]
+        state = (new[LEVY_SIDE][0], texts[0], new[PAYER_SIDE][0], texts[1], True, expires)
+        if stored is None or state != tuple(stored):
+            self.versions.update(state)
+        if self.idle_ms is not None and stored is None:
+            yield _row(self.names, [reg_id if n == "reg_id" else RESTART if n == "change" else None for n in self.names])
+        before = self._output(reg_id, old[LEVY_SIDE], old[PAYER_SIDE]) if published else Counter()
         after = self._output(reg_id, new[LEVY_SIDE], new[PAYER_SIDE])
-        names = DETAIL_OUT if self.emit == "detail" else LEVY_OUT
-        yield from _emit_diff(before, after, lambda row, change: _row(names, row + (change,)))
+        yield from _emit_diff(before, after, lambda row, change: _row(self.names, row + (change,)))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        self.versions.clear()
+        return iter([])
 
     def close(self) -> None:
         pass

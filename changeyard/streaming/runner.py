@@ -2,26 +2,17 @@
 
 from __future__ import annotations
 
-import changeyard
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def ship_code() -> None:
-    """Send this package's processors and batch functions to Python workers by value.
+from changeyard.workspace import ship_package
 
-    Workers then need no installed copy of the package; an installed copy
-    does no harm.
-    """
-    cloudpickle.register_pickle_by_value(changeyard)
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB, which spills to disk and is required by transformWithState."""
-    ship_code()
+    ship_package(spark)
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key, "") != ROCKSDB:
         spark.conf.set(key, ROCKSDB)

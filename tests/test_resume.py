@@ -56,20 +56,27 @@ def test_totals_count_a_batch_once(spark, tmp_path):
     assert rows_of(log.read(spark).select("batch_id")) == {(0,): 1}
 
 
-def land_changes(spark, folder, table, offset, lines):
+def land_changes(spark, folder, table, offset, lines, hours=0):
     """Made-up change messages, landed as one more file."""
-    rows = [("topic", 0, offset + i, None, line, NOON) for i, line in enumerate(lines)]
+    at = NOON + datetime.timedelta(hours=hours)
+    rows = [("topic", 0, offset + i, None, line, at) for i, line in enumerate(lines)]
     spark.createDataFrame(rows, S.MESSAGE).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
 
 
 def test_forgotten_registration_comes_back(spark, tmp_path):
+    """R is idle for a day while S goes on; its state is gone by then, and its old row is withdrawn when it returns."""
     folder, run = str(tmp_path / "tables"), str(tmp_path / "run")
     spark.createDataFrame([], S.LEVY).write.parquet(f"{folder}/levy_archive.parquet")
-    spark.createDataFrame([("T", "R", "20260101", "I", 1)], S.PAYER).write.parquet(f"{folder}/payer_archive.parquet")
+    spark.createDataFrame([("T", "R", "20260101", "I", 1), ("U", "S", "20260101", "I", 1)], S.PAYER).write.parquet(
+        f"{folder}/payer_archive.parquet")
     land_changes(spark, folder, "payer_changes", 0, ["broken"])
-    for offset, amount in enumerate(["120.00", "130.00"]):
-        land_changes(spark, folder, "levy_changes", offset, [f"{amount},10101,L,R,20260301,I,{offset + 5}"])
-        log = cdc.run_detail_stream(spark, folder, run, ttl_ms=1)
+    steps = [(0, "R", "120.00", {"T": "120.00"}, {"R"}), (24, "S", "7.00", {"T": "120.00", "U": "7.00"}, {"S"}),
+             (25, "R", "130.00", {"T": "130.00", "U": "7.00"}, {"R", "S"})]
+    for offset, (hours, reg_id, amount, want, remembered) in enumerate(steps):
+        land_changes(spark, folder, "levy_changes", offset, [f"{amount},10101,L,{reg_id},20260301,I,{offset + 5}"], hours)
+        log = cdc.run_detail_stream(spark, folder, run, idle_ms=cdc.DETAIL_IDLE_MS)
         current = changelog.replay(log.read(spark), S.DETAIL_COLUMNS).collect()
-        assert [(r.taxpayer_id, str(r.tax_amount)) for r in current] == [("T", amount)]
+        assert {r.taxpayer_id: str(r.tax_amount) for r in current} == want
+        state = spark.read.format("statestore").option("stateVarName", "versions").load(f"{run}/checkpoints/detail")
+        assert {r.key[0] for r in state.collect()} == remembered
     assert [r.value for r in spark.read.parquet(f"{run}/cdc_rejects").collect()] == ["broken"]
