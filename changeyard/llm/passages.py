@@ -24,7 +24,7 @@ from changeyard.llm.words import mixed
 from changeyard.sources.tables import read_table
 
 #: Words of a window, and of the runs out of which its minimiser is chosen.
-WINDOW, RUN = 20, 5
+WINDOW, RUN = 20, 4
 #: Bytes of text that a task looks at together, and that a bucket gets, about.
 TOGETHER = 12_000_000
 #: Packed strings hold their text about this many times, because neighbours overlap.
@@ -185,7 +185,7 @@ def _pack(places: np.ndarray, texts: list[bytes], buckets: int, count: int) -> I
     begin, bucket, sent = begin[opens][order], bucket[order], sent[order]
     start, stop = words.begin[begin].tolist(), (words.begin[begin + sent[:, _COUNT]] - 1).tolist()
     borders = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])).tolist() + [len(bucket)]
-    compressor = zstandard.ZstdCompressor(level=1)
+    compressor = zstandard.ZstdCompressor(level=3)
     for a, b in zip(borders, borders[1:]):
         packed = b" ".join([words.raw[i:j] for i, j in zip(start[a:b], stop[a:b])])
         yield int(bucket[a]), sent[a:b].tobytes(), compressor.compress(packed)
