@@ -13,14 +13,19 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from graphlib import TopologicalSorter
 from importlib import resources
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeyard import schemas as S
 from changeyard.functions import decode
 from changeyard.operators import lookup
 from changeyard.operators.versions import latest_versions
+from changeyard.plans.warehouse import payer_total_bootstrap_job
 from changeyard.sources.tables import read_table
 
 
@@ -107,23 +112,43 @@ def decode_side(lines: DataFrame, columns: Mapping[str, str], history: DataFrame
 
 def run_job_descriptions(tables: Mapping[str, Mapping[str, str]], key_map: Mapping[str, Mapping],
                          graph: Mapping[str, Mapping], read: Callable[[str, str], DataFrame]) -> dict[str, DataFrame]:
-    """One change join per node of a job graph, as ``{node: DataFrame}``.
+    """The result of every node of a job graph, as ``{node: DataFrame}``.
+
+    A ``join`` node is a change join of two inputs. A ``match`` node is a plain
+    join of two tables ``on`` columns that both have. A table may be the result
+    of another node: nodes run after those they read, in whatever order the
+    graph lists them.
 
     ``tables``: ``{table: {column: type}}`` in field order.
     ``key_map``: ``{table: {"history": its history table, "col": [join columns],
     "version_key": [columns]}}``; the version key defaults to the join columns.
     ``graph``: ``{node: {"op": "join", "input": [{"type": "topic"|"table", "topic": table}, ...],
-    "select": {output: "table.column"}}}``.
+    "select": {output: "table.column"}}}``;
+    a ``match`` node also has ``"on": [columns]``.
     ``read(kind, name)`` returns the lines of a topic (``kind="topic"``, a
     ``value`` column) or a stored table (``kind="table"``).
     """
-    out = {}
-    for node, spec in graph.items():
-        if spec.get("op", "join") != "join":
-            raise ValueError(f"node {node}: only 'join' nodes are supported")
+    out: dict[str, DataFrame] = {}
+    read_stored = read
+
+    def read(kind: str, name: str) -> DataFrame:
+        return out[name] if kind == "table" and name in graph else read_stored(kind, name)
+
+    needs = {node: {i["topic"] for i in spec["input"] if i.get("type") == "table" and i["topic"] in graph}
+             for node, spec in graph.items()}
+    for node in TopologicalSorter(needs).static_order():
+        spec = graph[node]
         inputs = spec["input"]
         if len(inputs) != 2:
             raise ValueError(f"node {node}: a join takes two inputs")
+        if spec.get("op", "join") == "match":
+            (one, left), (other, right) = [(i["topic"], read("table", i["topic"])) for i in inputs]
+            same = reduce(and_, [left[c] == right[c] for c in spec["on"]])
+            columns = [(o, *c.split(".", 1)) for o, c in spec["select"].items()]
+            out[node] = left.join(right, same).select(*[(left if t == one else right)[c].alias(o) for o, t, c in columns])
+            continue
+        if spec.get("op", "join") != "join":
+            raise ValueError(f"node {node}: a node is a 'join' or a 'match'")
         sides = []
         for inp in inputs:
             name = inp["topic"]
@@ -186,3 +211,20 @@ def metadata_job_runner_job(spark: SparkSession, folder: str) -> DataFrame:
     for f in frames[1:]:
         result = result.unionByName(f)
     return result
+
+
+def prior_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Current detail rows beside the total their taxpayer had before the live changes, by a graph of two joins."""
+    tables, keys, graph = load_descriptions(_levy_payer_description())
+    detail = {column: f"levy_detail.{column}" for column in S.DETAIL_COLUMNS}
+    graph = {"with_prior_total": {"op": "match", "on": ["taxpayer_id"],
+                                  "input": [{"type": "table", "topic": "levy_detail"}, {"type": "table", "topic": "prior_totals"}],
+                                  "select": {**detail, "prior_total": "prior_totals.tax_amount"}},
+             "levy_detail": graph["levy_detail"]}
+    stored = warehouse_reader(spark, folder)
+    prior = payer_total_bootstrap_job(spark, folder)
+
+    def read(kind: str, name: str) -> DataFrame:
+        return prior if name == "prior_totals" else stored(kind, name)
+
+    return run_job_descriptions(tables, keys, graph, read)["with_prior_total"]

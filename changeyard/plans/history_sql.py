@@ -34,3 +34,14 @@ payer_top AS (SELECT * FROM (
 SELECT p.month, p.taxpayer_id, CAST(sum(l.tax_amount) AS DECIMAL(28,2)) AS tax_amount
 FROM payer_top p JOIN levy_top l ON l.month = p.month AND l.reg_id = p.reg_id GROUP BY ALL
 """
+
+REGISTRATION_HOLDERS_SQL = _DATED + """,
+days AS (SELECT reg_id, day, row_number() OVER (PARTITION BY reg_id ORDER BY day) AS n FROM (SELECT DISTINCT reg_id, day FROM payer_all)),
+tops AS (SELECT d.reg_id, d.day, d.n, max(p.seq) AS top FROM days d JOIN payer_all p ON p.reg_id = d.reg_id AND p.day <= d.day GROUP BY ALL),
+holders AS (SELECT DISTINCT t.reg_id, t.n, p.taxpayer_id
+            FROM tops t JOIN payer_all p ON p.reg_id = t.reg_id AND p.day <= t.day AND p.seq = t.top WHERE p.op = 'I'),
+runs AS (SELECT *, n - row_number() OVER (PARTITION BY reg_id, taxpayer_id ORDER BY n) AS run FROM holders),
+periods AS (SELECT reg_id, taxpayer_id, min(n) AS first, max(n) + 1 AS next FROM runs GROUP BY reg_id, taxpayer_id, run)
+SELECT p.reg_id, p.taxpayer_id, a.day AS valid_from, b.day AS valid_to
+FROM periods p JOIN days a ON a.reg_id = p.reg_id AND a.n = p.first LEFT JOIN days b ON b.reg_id = p.reg_id AND b.n = p.next
+"""

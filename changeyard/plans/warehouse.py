@@ -64,11 +64,24 @@ class CdcInputs:
         return decode.payer_changes(self.payer_messages).select(*S.PAYER_FIELDS)
 
 
-def join_detail(payer_latest: DataFrame, levy_latest: DataFrame) -> DataFrame:
-    """Pairs of a latest payer record and a latest levy record of one registration."""
-    return (payer_latest.select("taxpayer_id", "reg_id")
-            .join(levy_latest.select("reg_id", "tax_amount", "levy_id", "item_code"), "reg_id")
-            .select(*S.DETAIL_COLUMNS))
+#: Places that the levies of one registration are dealt to, where it may have very many.
+SPREAD = 16
+
+
+def join_detail(payer_latest: DataFrame, levy_latest: DataFrame, spread: int = 1) -> DataFrame:
+    """Pairs of a latest payer record and a latest levy record of one registration.
+
+    With ``spread`` the levies of a registration are dealt out by their number,
+    and its few payer records are repeated as often, so that no task gets all
+    levies of a registration that has very many. Spark cannot split such a key
+    by itself here, because the latest versions are found between the shuffle
+    and the join.
+    """
+    payer = payer_latest.select("taxpayer_id", "reg_id", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("place"))
+    levy = levy_latest.select("reg_id", "tax_amount", "levy_id", "item_code",
+                              F.pmod(F.hash("levy_id"), F.lit(spread)).alias("place"))
+    on = ["reg_id", "place"] if spread > 1 else ["reg_id"]
+    return payer.join(levy, on).select(*S.DETAIL_COLUMNS)
 
 
 def backfilled_sides(inputs: CdcInputs, policy: str = TOUCHED, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -105,7 +118,8 @@ def levy_detail(inputs: CdcInputs, policy: str = TOUCHED,
         raise ValueError("the levy version key must include the join key reg_id")
     # The latest-version rule de-duplicates its survivors, so the logs keep their copies here.
     levy_log, payer_log = backfilled_sides(inputs, policy, dedupe=False)
-    return join_detail(latest_versions(payer_log, ["reg_id"]), latest_versions(levy_log, list(levy_version_key)))
+    return join_detail(latest_versions(payer_log, ["reg_id"]), latest_versions(levy_log, list(levy_version_key)),
+                       spread=1 if list(levy_version_key) == ["reg_id"] else SPREAD)
 
 
 def levy_detail_from_history(inputs: CdcInputs, only_touched: bool = False) -> DataFrame:

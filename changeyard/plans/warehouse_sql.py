@@ -207,3 +207,21 @@ FROM (SELECT * FROM levy_changes UNION ALL SELECT * FROM payer_changes)
 CDC_TYPED_STREAM_SQL = ("WITH " + DECODED + """
 SELECT DISTINCT * FROM levy_dec
 """)
+
+PRIOR_TOTALS_SQL = (_DETAIL + "," + _HISTORY_DETAIL + """,
+prior AS (SELECT taxpayer_id, CAST(sum(tax_amount) AS DECIMAL(28,2)) AS prior_total FROM bootstrap GROUP BY ALL)
+SELECT d.*, prior_total FROM levy_detail d JOIN prior ON prior.taxpayer_id = d.taxpayer_id
+""")
+
+LEVY_CHANGE_OUTCOME_SQL = ("WITH " + DECODED + "," + _latest("holders", "SELECT * FROM payer_live UNION ALL SELECT * FROM payer_archive") + """,
+newest AS (SELECT reg_id, max(seq) AS newest_seq
+           FROM (SELECT reg_id, seq FROM levy_live UNION ALL SELECT reg_id, seq FROM levy_archive) GROUP BY ALL),
+m AS (SELECT DISTINCT topic, kafka_partition, msg_offset FROM levy_changes),
+d AS (SELECT DISTINCT * FROM levy_dec)
+SELECT m.topic, m.kafka_partition, m.msg_offset, d.reg_id,
+       CASE WHEN d.msg_offset IS NULL THEN 'rejected' WHEN newest_seq > d.seq THEN 'superseded'
+            WHEN d.op IS DISTINCT FROM 'I' THEN 'withdrawn'
+            WHEN d.reg_id NOT IN (SELECT reg_id FROM holders) THEN 'no_taxpayer' ELSE 'current' END AS outcome,
+       newest_seq
+FROM m LEFT JOIN d USING (kafka_partition, msg_offset) LEFT JOIN newest ON newest.reg_id = d.reg_id
+""")

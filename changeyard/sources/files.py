@@ -14,8 +14,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Text files landing in a folder read as a stream of lines, as ``value``."""
-    reader = spark.readStream.schema(LINE)
+    """Text files landing in a folder read as a stream of lines, as ``value``. Only a line feed ends a line."""
+    reader = spark.readStream.schema(LINE).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(path)

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeyard.functions import decode, text
+from changeyard.operators import changelog
 from changeyard.plans.orders import ORDER_BOOK_TABLE, ORDER_LINES_TABLE, enrich_with_book, union_sizes
+from changeyard.schemas import INSERT
 from changeyard.sources.tables import read_table, read_table_stream
 from changeyard.streaming import processors as P
+from changeyard.streaming.lines import PAIR, run_pairs_within
 from changeyard.streaming.runner import run_available, use_rocksdb_state
 from changeyard.streaming.sinks import BatchLog
 from changeyard.workspace import run_folder
 
-PAIR_COLUMNS = ["a_line_id", "a_users", "a_product", "b_line_id", "b_users", "b_product", "amount"]
+PAIR_COLUMNS = PAIR.names
+USER_COUNT_CHANGE = T.StructType([T.StructField("users", T.IntegerType()), T.StructField("pairs", T.DecimalType(38, 0)),
+                                  T.StructField("change", T.StringType())])
+COUNT = T.StructType([T.StructField("pair_count", T.LongType())])
 
 
 def decoded_stream(lines: DataFrame) -> DataFrame:
@@ -26,26 +32,19 @@ def decoded_stream(lines: DataFrame) -> DataFrame:
 def _side(orders: DataFrame, channel: str, prefix: str) -> DataFrame:
     return orders.where(F.col("channel") == channel).select(
         F.col("line_id").alias(f"{prefix}_line_id"), F.col("users").alias(f"{prefix}_users"),
-        F.col("product").alias(f"{prefix}_product"), F.col("amount").alias(f"{prefix}_amount"),
-        F.col("received_at").alias(f"{prefix}_received_at"))
+        F.col("product").alias(f"{prefix}_product"), F.col("amount").alias(f"{prefix}_amount"))
 
 
-def pairs(orders: DataFrame, within: str | None = None) -> DataFrame:
+def pairs(orders: DataFrame) -> DataFrame:
     """Every pair of a channel-a and a channel-b line with equal amount.
 
-    With ``within`` (say ``"6 minutes"``) only lines received at most that
-    far apart pair up. Lines may arrive in any order and however late, so the
-    join keeps all lines of both channels in its state.
+    Any line may still find a partner, so the join keeps all lines in its state.
+    :func:`changeyard.streaming.lines.run_pairs_within` does without, where only
+    lines received close to each other pair up.
     """
     a, b = _side(orders, "a", "a"), _side(orders, "b", "b")
-    cond = F.col("a_amount") == F.col("b_amount")
-    if within is not None:
-        cond = cond & F.col("b_received_at").between(
-            F.col("a_received_at") - F.expr(f"INTERVAL {within}"),
-            F.col("a_received_at") + F.expr(f"INTERVAL {within}"))
-    j = a.join(b, cond)
-    return j.select("a_line_id", "a_users", "a_product", "b_line_id", "b_users", "b_product",
-                    F.col("a_amount").alias("amount"))
+    return a.join(b, F.col("a_amount") == F.col("b_amount")).select(
+        "a_line_id", "a_users", "a_product", "b_line_id", "b_users", "b_product", F.col("a_amount").alias("amount"))
 
 
 def pair_count_deltas(orders: DataFrame) -> DataFrame:
@@ -83,42 +82,42 @@ def order_pairs_job(spark: SparkSession, folder: str, run: str | None = None) ->
 
 def order_pairs_windowed_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Channels joined on amount for lines received within six minutes of each other."""
-    run = run or run_folder(spark, "order_pairs_windowed")
-    p = pairs(_lines_stream(spark, folder), within="6 minutes")
-    return spark.read.parquet(_to_parquet(p, run, "pairs"))
-
+    log = run_pairs_within(_lines_stream(spark, folder), run or run_folder(spark, "order_pairs_windowed"), seconds=360)
+    return log.read(spark).select(*PAIR_COLUMNS)
 
-def run_pair_counts(spark: SparkSession, folder: str, run: str, max_files: int | None = None) -> BatchLog:
-    """Count the pairs of each channel-a user; the log holds the running counts after every micro-batch."""
-    schema = T.StructType([T.StructField("users", T.IntegerType()), T.StructField("pairs", T.LongType())])
-    new, counts = BatchLog(f"{run}/new_pairs", schema), BatchLog(f"{run}/counts", schema)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        new.write(batch, batch_id)
-        before = counts.read(spark).where(F.col("batch_id") == batch_id - 1).select("users", "pairs")
-        added = new.read(spark).where(F.col("batch_id") == batch_id).select("users", "pairs")
-        counts.write(before.unionByName(added).groupBy("users").agg(F.sum("pairs").alias("pairs")), batch_id)
+def run_pair_counts(spark: SparkSession, folder: str, run: str, max_files: int | None = None) -> tuple[BatchLog, BatchLog]:
+    """Count pairs as they form; returns the changelog of the counts per channel-a user, and the count of all after each micro-batch.
 
-    run_available(pair_count_deltas(_lines_stream(spark, folder, max_files)).writeStream.foreachBatch(publish)
-                  .option("checkpointLocation", f"{run}/checkpoints/counts"))
-    return counts
+    A micro-batch only publishes the users whose count it changes.
+    """
+    users, counts = BatchLog(f"{run}/user_counts", USER_COUNT_CHANGE), BatchLog(f"{run}/counts", COUNT)
+    added = (pair_count_deltas(_lines_stream(spark, folder, max_files))
+             .select("users", F.col("pairs").alias("value"), F.lit(INSERT).alias("change")))
+    changes = added.groupBy("users").transformWithState(P.RetractingSum("users", "pairs"), USER_COUNT_CHANGE, "Append", "None")
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        users.write(batch, batch_id)
+        new = users.read(spark, after=batch_id - 1).select(F.when(F.col("change") == INSERT, F.col("pairs")).otherwise(-F.col("pairs")).alias("pairs"))
+        before = counts.read(spark, after=batch_id - 2).where(F.col("batch_id") < batch_id).select(F.col("pair_count").alias("pairs"))
+        counts.write(new.union(before).agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("pair_count")), batch_id)
 
-def _last_counts(spark: SparkSession, folder: str, run: str | None) -> DataFrame:
-    counts = run_pair_counts(spark, folder, run or run_folder(spark, "order_pair_counts")).read(spark)
-    last = counts.agg(F.max("batch_id")).first()[0]
-    return counts.where(F.col("batch_id") == (-1 if last is None else last))
+    run_available(changes.writeStream.foreachBatch(publish).option("checkpointLocation", f"{run}/checkpoints/counts"))
+    return users, counts
 
 
 def order_pair_count_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Running count of the pairs of the streaming channel join; returns the final count."""
-    return _last_counts(spark, folder, run).agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("pair_count"))
+    counts = run_pair_counts(spark, folder, run or run_folder(spark, "order_pair_counts"))[1]
+    # The count never decreases.
+    return counts.read(spark).agg(F.coalesce(F.max("pair_count"), F.lit(0)).alias("pair_count"))
 
 
 def order_pair_user_counts_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Running pair counts per channel-a user; returns the final counts."""
-    return (_last_counts(spark, folder, run).select("users", F.col("pairs").alias("pair_count"))
-            .where(F.col("pair_count") > 0))
+    users = run_pair_counts(spark, folder, run or run_folder(spark, "order_pair_counts"))[0]
+    return (changelog.replay(users.read(spark), ["users", "pairs"]).where("pairs > 0")
+            .select("users", F.col("pairs").cast("long").alias("pair_count")))
 
 
 def order_static_join_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:

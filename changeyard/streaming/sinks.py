@@ -77,14 +77,15 @@ class BatchLog:
     batch id that is there already is skipped. ``read`` returns every batch.
 
     ``compact`` folds the batches so far into a snapshot: each distinct row
-    and its net count. ``restore`` then reads the last snapshot and the batches
+    and its net count. ``net_counts`` then reads the last snapshot and the batches
     after it only. The folded batches stay where they are, for streams that
     still read them.
     """
 
-    def __init__(self, path: str, schema: StructType):
+    def __init__(self, path: str, schema: StructType, parts: Sequence[str] = ()):
+        """``parts`` names columns whose values get folders of their own, so that readers can skip the others."""
         self.path = path.rstrip("/")
-        self.schema = schema
+        self.schema, self.parts = schema, list(parts)
 
     def _batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
@@ -95,7 +96,7 @@ class BatchLog:
         if path_exists(spark, self._batch_path(batch_id)):
             return False
         aside = f"{self.path}/_unfinished/{uuid.uuid4().hex}"
-        batch.select(*self.schema.names).write.parquet(aside)
+        batch.select(*self.schema.names).write.partitionBy(*self.parts).parquet(aside)
         move(spark, aside, self._batch_path(batch_id))
         return True
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from changeyard.plans import history, history_sql, orders, orders_sql, warehouse, warehouse_sql, words, words_sql
+from changeyard.plans import generic, history, history_sql, holders, orders, orders_sql, warehouse, warehouse_sql, words, words_sql
 from tests.conftest import duck_rows, rows_of, table_folder
 
 CASES = [
@@ -32,6 +32,9 @@ CASES = [
     (history.archive_refresh_job, history_sql.ARCHIVE_REFRESH_SQL),
     (history.levy_taxpayer_as_of_job, history_sql.LEVY_TAXPAYER_AS_OF_SQL),
     (history.payer_total_month_end_job, history_sql.PAYER_TOTAL_MONTH_END_SQL),
+    (holders.registration_holders_job, history_sql.REGISTRATION_HOLDERS_SQL),
+    (holders.levy_change_outcome_job, warehouse_sql.LEVY_CHANGE_OUTCOME_SQL),
+    (generic.prior_totals_job, warehouse_sql.PRIOR_TOTALS_SQL),
     (orders.order_decode_job, orders_sql.ORDER_DECODE_SQL),
     (orders.order_union_job, orders_sql.ORDER_UNION_SQL),
     (orders.order_last_amount_job, orders_sql.ORDER_LAST_AMOUNT_SQL),
@@ -58,13 +61,11 @@ def test_job_equals_sql(spark, scale, job, sql):
 
 
 def test_generic_join_equals_flagship(spark):
-    from changeyard.plans import generic
     folder = table_folder("odd")
     assert rows_of(generic.cdc_join_generic_job(spark, folder)) == rows_of(warehouse.levy_detail_job(spark, folder))
 
 
 def test_job_description_runs_every_node(spark):
-    from changeyard.plans import generic
     folder = table_folder("sf0.001")
     out = generic.metadata_job_runner_job(spark, folder)
     by_node = {r["node"]: r["n"] for r in out.groupBy("node").count().withColumnRenamed("count", "n").collect()}

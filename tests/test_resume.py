@@ -37,8 +37,12 @@ def test_running_counts_after_each_batch(spark, tmp_path):
     folder = str(tmp_path / "tables")
     for i in range(4):
         land(spark, folder, [(2 * i, "a", "7,tea,5", i), (2 * i + 1, "b", "8,rye,5", i)])
-    counts = orders.run_pair_counts(spark, folder, str(tmp_path / "run"), max_files=1).read(spark)
-    assert [r[1] for r in sorted(counts.groupBy("batch_id").sum("pairs").collect())] == [1, 4, 9, 16]
+    land(spark, folder, [(9, "a", "8,tea,6", 5)])
+    users, counts = orders.run_pair_counts(spark, folder, str(tmp_path / "run"), max_files=1)
+    assert sorted((r.batch_id, r.pair_count) for r in counts.read(spark).collect())[:5] == [(0, 1), (1, 4), (2, 9), (3, 16), (4, 16)]
+    # A micro-batch publishes only the users whose count it changes.
+    assert rows_of(users.read(spark).where("batch_id >= 2").select("pairs", "change", "batch_id")) == {
+        (4, "D", 2): 1, (9, "I", 2): 1, (9, "D", 3): 1, (16, "I", 3): 1}
 
 
 def test_totals_count_a_batch_once(spark, tmp_path):
