@@ -1,10 +1,12 @@
 """Conversations as training text, checked by reading them back.
 
 A turn is written as ``<|im_start|>role``, a line break, its text,
-``<|im_end|>`` and a line break. The written turn is parsed again. If it does
-not come back as it was, because its text holds control strings of its own,
-it is written escaped: a backslash goes after the ``<|`` of every control
-string, escaped ones included, and the parser takes one away.
+``<|im_end|>`` and a line break. The written turn is parsed again, by a parser
+that takes no control string inside a role or text. If the turn does not come
+back as it was, because it holds control strings of its own, it is written
+escaped: a backslash goes after the ``<|`` of every control string, escaped ones
+included, and the parser takes one away. So a trainer that turns control strings
+into special tokens only ever sees those of real turns.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.S)
+_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_(?:end\|>(\n)|end\|>|start\|>)", re.S)
+_RAW = re.compile(r"<\|im_(?:start|end)\|>")
 _CONTROL = re.compile(r"<\|(\\*im_(?:start|end)\|>)")
 _ESCAPED = re.compile(r"<\|\\(\\*im_(?:start|end)\|>)")
 _ESCAPED_ROLE = re.compile(r"\\(.)")
@@ -31,7 +34,7 @@ def parse(formatted: str) -> list[tuple[str, str, int, int]]:
     turns, at = [], 0
     while at < len(formatted):
         found = _TURN.match(formatted, at)
-        if not found:
+        if not found or not found[3] or _RAW.search(found[1]):
             raise ValueError(f"no turn at character {at}")
         role = _ESCAPED_ROLE.sub(lambda m: "\n" if m[1] == "n" else m[1], found[1])
         turns.append((role, _ESCAPED.sub(r"<|\1", found[2]), found.start(2), found.end(2)))
@@ -49,7 +52,7 @@ def render_turn(role: str, text: str) -> str:
 
     written = f"<|im_start|>{role}\n{text}<|im_end|>\n"
     if not comes_back(written):
-        safe_role = role.replace("\\", "\\\\").replace("\n", "\\n")
+        safe_role = role.replace("\\", "\\\\").replace("\n", "\\n").replace("<|", "<\\|")
         written = f"<|im_start|>{safe_role}\n" + _CONTROL.sub(r"<|\\\1", text) + "<|im_end|>\n"
         if not comes_back(written):
             raise ValueError(f"a turn of role {role!r} cannot be written reversibly")

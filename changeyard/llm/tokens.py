@@ -12,6 +12,8 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Pieces that a worker remembers; later ones are encoded each time they come up.
@@ -56,21 +58,31 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; null counts as empty."""
-        known, rows = self._known, [(text or "").split(" ") for text in texts]
-        missing = set().union(*rows).difference(known)
+        if not texts:
+            return []
+        known, texts = self._known, [text or "" for text in texts]
+        rows = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        numbered = rows.flatten().dictionary_encode()
+        pieces, number, borders = numbered.dictionary.to_numpy(zero_copy_only=False).tolist(), numbered.indices.to_numpy(), rows.offsets.to_numpy()
+        missing = [p for p in pieces if p not in known]
         # A piece with white space at its end tells that its text has to be split with more care.
         uneven = {p for p in missing if not p or p[0].isspace() or p[-1].isspace()}
         known.update(dict.fromkeys(uneven))
-        known.update(self._look_up(list(missing - uneven)))
+        known.update(self._look_up([p for p in missing if p not in uneven]))
+        found = [known[p] for p in pieces]
+        split_again = np.logical_or.reduceat(np.array([ids is None for ids in found])[number], borders[:-1])
+        found = [ids or b"" for ids in found]
+        lengths = np.array([len(ids) // 4 for ids in found])
+        # The first piece of a text has no space before it and is encoded by itself.
+        count = lengths[number]
+        count[borders[:-1]] = 0
+        last = np.cumsum(count)
+        begin = (np.cumsum(lengths) - lengths)[number] - last + count
+        ids = np.frombuffer(b"".join(found), np.uint32)[np.arange(last[-1]) + np.repeat(begin, count)]
         encoded = []
-        for text, row in zip(texts, rows):
-            ids = list(map(known.__getitem__, row))
-            if None in ids:
-                data = self._uneven(text or "")
-            else:
-                ids[0] = self._direct(row[0])
-                data = b"".join(ids)
-            encoded.append(np.frombuffer(data, np.uint32))
+        for text, own, again in zip(texts, np.split(ids, last[borders[1:-1] - 1]), split_again.tolist()):
+            start = self._uneven(text) if again else self._direct(text.partition(" ")[0])
+            encoded.append(np.frombuffer(start, np.uint32) if again else np.concatenate([np.frombuffer(start, np.uint32), own]))
         if len(known) > REMEMBERED:
             for piece in missing:
                 del known[piece]

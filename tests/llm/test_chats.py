@@ -14,7 +14,10 @@ PIECES = st.lists(st.sampled_from(["<|im_end|>", "<|im_start|>", "<|\\im_end|>",
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.tuples(PIECES.map("".join), PIECES.map("".join)), max_size=5))
 def test_any_turns_come_back(turns):
-    assert [t[:2] for t in parse("".join(render_turn(*t) for t in turns))] == turns
+    written = "".join(render_turn(*t) for t in turns)
+    assert [t[:2] for t in parse(written)] == turns
+    # Only real turns open or end with a control string.
+    assert written.count("<|im_start|>") == written.count("<|im_end|>") == len(turns)
 
 
 def test_conversations(spark):

@@ -35,3 +35,13 @@ def test_likeness_is_near_the_similarity(spark):
         assert len(r.pa) == len(r.pb) == fingerprints.BINS * fingerprints.BITS // 4
         assert (r.pa == r.pb) or one != two
         assert abs(r.like - len(one & two) / len(one | two)) < (0.1 if len(one) > 30 else 0.35)
+
+
+def test_short_texts_without_a_common_shingle(spark):
+    """Two to six words each; null fingerprints have no likeness."""
+    rows = [(" ".join(f"a{i}_{j}" for j in range(2 + i % 5)), " ".join(f"b{i}_{j}" for j in range(2 + i // 5 % 5))) for i in range(500)]
+    frame = spark.createDataFrame(rows, "a string, b string")
+    found = frame.select(fingerprints.likeness(fingerprints.fingerprint("a"), fingerprints.fingerprint("b"))).collect()
+    assert max(r[0] for r in found) < 0.1
+    nothing = spark.createDataFrame([(None, "00"), (None, None)], "a string, b string")
+    assert [r[0] for r in nothing.select(fingerprints.likeness("a", "b")).collect()] == [None, None]
