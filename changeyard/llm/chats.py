@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeyard.workspace import ship_package
+
 _TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_(?:end\|>(\n)|end\|>|start\|>)", re.S)
 _RAW = re.compile(r"<\|im_(?:start|end)\|>")
 _CONTROL = re.compile(r"<\|(\\*im_(?:start|end)\|>)")
@@ -99,6 +101,7 @@ def format_chats(turns: DataFrame, learnt_role: str = "assistant") -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
+    ship_package()
     empty = F.lit("")
     return (turns.select(F.col("conv_id").cast("long"), F.col("turn").alias("turn"),
                          F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
@@ -129,5 +132,6 @@ def chat_digests(chats: DataFrame) -> DataFrame:
                 ("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
                 ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]))
 
+    ship_package()
     return chats.mapInArrow(read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
                                   "loss_sha256 string, formatted_chars long")

@@ -20,6 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
 from changeyard.llm.words import hash_sequences, hash_words, mixed
+from changeyard.workspace import ship_package
 
 WORDS, BINS, BITS = 5, 512, 4
 
@@ -85,6 +86,7 @@ def fingerprint(text: Column | str) -> Column:
             found.extend(sketch([t or b"" for t in texts[at:at + 256].cast(pa.binary()).to_pylist()]))
         return pa.array([row.tobytes().hex() for row in found], pa.string())
 
+    ship_package()
     return fingerprints(text)
 
 
@@ -100,4 +102,5 @@ def likeness(one: Column | str, two: Column | str) -> Column:
         like[known.to_numpy(zero_copy_only=False)] = np.maximum(0, ((a == b).mean(axis=1) - chance) / (1 - chance))
         return pa.array(like, from_pandas=True)
 
+    ship_package()
     return agreement(one, two)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeyard.sources.tables import read_table
+from changeyard.workspace import ship_package
 
 #: Vectors of one shard, about.
 SHARD = 8192
@@ -137,6 +138,7 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame
     smaller id. Rows without an id take no part, nor do vectors that are null,
     zero, of another length than most, or hold null or non-finite numbers.
     """
+    ship_package()
     whole = F.coalesce(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
     valid = (vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
              .where(F.col("vec_id").isNotNull() & whole & F.exists("embedding", lambda x: x != 0)))

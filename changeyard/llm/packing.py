@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeyard.llm.tokens import text_encoder
 from changeyard.sources.tables import read_table
+from changeyard.workspace import ship_package
 
 #: Tokens of one training sequence.
 CAPACITY = 2048
@@ -43,6 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = C
     its ids (little-endian, 32 bits each), and those ``ids`` themselves if
     asked for. ``end_id`` follows each document. Null texts are empty.
     """
+    ship_package()
     groups = max(1, round(docs.count() / group_pieces))
     fields = ["packing_group", "doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
 
@@ -159,6 +161,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     kinds = dict((f.name, f.dataType.simpleString()) for f in pieces.schema)
     schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in names), "sequence_id long", "offset long"])
+    ship_package()
     return pieces.select("packing_group", *names).groupBy("packing_group").applyInArrow(packed, schema)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.functions import arrow_udf
 from changeyard.llm.shared import stored
 from changeyard.llm.words import mixed
 from changeyard.sources.tables import read_table
+from changeyard.workspace import ship_package
 
 #: Words of a window, and of the runs out of which its minimiser is chosen.
 WINDOW, RUN = 20, 4
@@ -207,6 +208,7 @@ def repeated_passages(docs: DataFrame, count: int = WINDOW) -> DataFrame:
     the first of equal ones on, so a passage that fills the corpus reaches its
     bucket once from each task's texts, not once from each document.
     """
+    ship_package()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size * OVERLAP // TOGETHER + 1
 

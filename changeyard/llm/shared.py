@@ -6,7 +6,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeyard.workspace import run_folder
+from changeyard.workspace import run_folder, ship_package
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,6 +18,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage at data that survives a lost executor, and tells Spark
     the table's real size, by which it decides whether to broadcast it.
     """
+    ship_package(df.sparkSession)
     folder = run_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -4,9 +4,10 @@ Texts are TF-IDF vectors over all words of the labelled examples. A word that
 toxic examples use more than others weighs more, by how unlikely that is to be
 chance; otherwise the topic of a text would outweigh a single rude word. The
 examples with the highest cosine vote, each by its cosine. They are found
-exactly: common words are multiplied as a dense matrix for many texts at once,
-all others are looked up in an inverted index. One task builds the index and
-writes it to the session's shared folder, where the workers read it.
+exactly, through an inverted index in blocks of similar examples. For each word
+a block knows its highest weight, which bounds the cosine of all its examples.
+Blocks that cannot hold one of the nearest examples are skipped. One task builds
+the index and writes it to the session's shared folder, where the workers read it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pickle
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql.functions import arrow_udf
 from changeyard.llm.shared import file_system, stored
 from changeyard.llm.words import byte_codes, hash_words
 from changeyard.sources.tables import read_table
-from changeyard.workspace import run_folder
+from changeyard.workspace import run_folder, ship_package
 
 #: Labelled examples that are learnt from, at most about; the hash of the id picks them.
 EXAMPLES = 16_000
@@ -40,7 +41,9 @@ PRIOR_WEIGHT = 1.0
 #: A word is common if at least one in so many examples uses it.
 COMMON = 16
 #: Texts compared with the examples at a time.
-BATCH = 64
+BATCH = 128
+#: Examples of one block, and how many blocks are looked at before any is skipped.
+BLOCK, FIRST_BLOCKS = 128, 2
 #: Score from which a text is called toxic.
 THRESHOLD = 0.3
 
@@ -82,6 +85,8 @@ class Examples:
     telling: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
+    #: Place of each example in the order of ids, which decides between equal cosines.
+    place: np.ndarray
     #: Examples and weights by term, and where the postings of each term begin.
     postings: np.ndarray
     weights: np.ndarray
@@ -91,47 +96,69 @@ class Examples:
     without_telling: float
 
     @cached_property
-    def common(self) -> tuple[np.ndarray, np.ndarray]:
-        """(row of each term or -1, weights of the common terms by example)."""
+    def borders(self) -> np.ndarray:
+        """First example of each block."""
+        return np.arange(0, len(self.ids), BLOCK)
+
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row of each term or -1, weights of the common terms by example, their highest weights by block)."""
         chosen = np.flatnonzero(np.diff(self.offsets) * COMMON >= max(1, len(self.ids)))
         rows, dense = np.full(len(self.terms), -1), np.zeros((len(chosen), len(self.ids)))
         rows[chosen] = np.arange(len(chosen))
         for row, term in zip(dense, chosen):
             own = slice(self.offsets[term], self.offsets[term + 1])
             row[self.postings[own]] = self.weights[own]
-        return rows, dense
+        return rows, dense, np.maximum.reduceat(dense, self.borders, axis=1)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "common"}
+        return {k: v for k, v in self.__dict__.items() if k not in ("common", "borders")}
 
     def vector(self, found: Terms) -> np.ndarray:
         weights = (1 + np.log(found[1])) * self.rarity[found[0]]
         return weights / np.sqrt((weights ** 2).sum())
 
-    def cosines(self, vectors: list[Terms]) -> np.ndarray:
-        """Cosine of each vector (terms, weights) with every example."""
-        rows, dense = self.common
-        queries = np.zeros((len(vectors), len(dense)))
-        for query, (terms, vector) in zip(queries, vectors):
+    def _parts(self, vectors: list[Terms]) -> tuple[np.ndarray, np.ndarray]:
+        """(weights of the common terms, what all other terms add to the cosine with every example) of each vector."""
+        rows, dense, _ = self.common
+        queries, rest = np.zeros((len(vectors), len(dense))), np.zeros((len(vectors), len(self.ids)))
+        for query, row, (terms, vector) in zip(queries, rest, vectors):
             is_common = rows[terms] >= 0
             query[rows[terms[is_common]]] = vector[is_common]
-        cosines = queries @ dense
-        for row, (terms, vector) in zip(cosines, vectors):
-            rare = rows[terms] < 0
-            begin, sizes = self.offsets[terms[rare]], self.offsets[terms[rare] + 1] - self.offsets[terms[rare]]
+            terms, vector = terms[~is_common], vector[~is_common]
+            begin, sizes = self.offsets[terms], self.offsets[terms + 1] - self.offsets[terms]
             postings = np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
-            row += np.bincount(self.postings[postings], np.repeat(vector[rare], sizes) * self.weights[postings], len(row))
+            row += np.bincount(self.postings[postings], np.repeat(vector, sizes) * self.weights[postings], len(row))
+        return queries, rest
+
+    def cosines(self, vectors: list[Terms]) -> np.ndarray:
+        """Cosine of each vector (terms, weights) with the examples of every block that may hold one of its nearest; -1 for all others."""
+        _, dense, highest = self.common
+        queries, rest = self._parts(vectors)
+        bounds = queries @ highest + np.maximum.reduceat(rest, self.borders, axis=1)
+        cosines = np.full(rest.shape, -1.0)
+
+        def look(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(axis=0)).tolist():
+                texts, own = np.flatnonzero(wanted[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
+                cosines[texts, own] = queries[texts] @ dense[:, own] + rest[texts, own]
+
+        first = bounds >= np.partition(bounds, -min(FIRST_BLOCKS, bounds.shape[1]), axis=1)[:, [-min(FIRST_BLOCKS, bounds.shape[1])]]
+        look(first)
+        last = max(0, len(self.ids) - NEAREST)
+        least = np.partition(cosines, last, axis=1)[:, [last]]
+        look(~first & (bounds >= least - 1e-8))
         return cosines
 
     def all_nearest(self, vectors: list[Terms]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """(examples, cosines) of the nearest examples of each vector, nearest first, ties to the smaller number."""
+        """(examples, cosines) of the nearest examples of each vector, nearest first, ties to the smaller id."""
         if not len(self.ids):
             return [(np.zeros(0, np.int64), np.zeros(0))] * len(vectors)
         cosines, last = self.cosines(vectors), max(0, len(self.ids) - NEAREST)
         found = []
         for row, least in zip(cosines, np.partition(cosines, last, axis=1)[:, last]):
             best = np.flatnonzero((row > 0) & (row >= least - 2e-9))
-            best = best[np.lexsort((best, -row[best].round(9)))[:NEAREST]]
+            best = best[np.lexsort((self.place[best], -row[best].round(9)))[:NEAREST]]
             found.append((best, row[best]))
         return found
 
@@ -181,14 +208,21 @@ def build_index(terms: np.ndarray, rows: list[Example]) -> Examples:
     example = (np.cumsum(used) - 1)[example]
     weight = (1 + np.log(count)) * rarity[term]
     weight /= np.sqrt(np.bincount(example, weight ** 2))[example]
+    # Examples that share their most telling frequent word, mostly those of one language, get into one block.
+    frequent = np.flatnonzero(uses[term] * COMMON >= len(rows))
+    heaviest = np.zeros(used.sum(), np.int64)
+    by_weight = frequent[np.argsort(count[frequent], kind="stable")]
+    heaviest[example[by_weight]] = term[by_weight]
+    place = np.argsort(heaviest, kind="stable")
+    example = np.argsort(place)[example]
     order = np.argsort(term, kind="stable")
-    return Examples(terms, rarity, telling, np.array([r.doc_id for r in rows], np.int64)[used], toxic[used],
+    return Examples(terms, rarity, telling, np.array([r.doc_id for r in rows], np.int64)[used][place], toxic[used][place], place,
                     example[order].astype(np.int32), weight[order], np.append(0, np.cumsum(uses)),
                     prior, (plain.sum() + prior) / (len(plain) + 1))
 
 
-def learn(docs: DataFrame, labels: DataFrame) -> str | None:
-    """File with the index of about ``EXAMPLES`` labelled documents at most; None if there are none.
+def learn(docs: DataFrame, labels: DataFrame, most: int = EXAMPLES) -> str | None:
+    """File with the index of about ``most`` labelled documents at most; None if there are none.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; rows with null in either
     are left out, and any 1 makes a repeated id toxic). Examples with the same
@@ -196,7 +230,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> str | None:
     """
     labels = (labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").alias("example"))
               .agg(F.max(F.col("toxic").cast("long")).alias("toxic")))
-    share = min(1_000_000, int(1_000_000 * EXAMPLES / max(1, labels.count())) + 1)
+    share = min(1_000_000, int(1_000_000 * most / max(1, labels.count())) + 1)
     picked = stored(labels.where(F.pmod(F.xxhash64("example"), F.lit(1_000_000)) < share), "labelled_ids")
     examples = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
                       .join(picked, F.col("doc_id") == F.col("example"))
@@ -231,7 +265,6 @@ def learn(docs: DataFrame, labels: DataFrame) -> str | None:
     return built[0].path if built else None
 
 
-@lru_cache(maxsize=1)
 def _index(path: str | None) -> Examples:
     if path is None:
         return build_index(np.zeros(0, np.uint64), [])
@@ -249,13 +282,17 @@ def with_scores(docs: DataFrame, examples: str | None) -> DataFrame:
     kind = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.int64()))])
 
     @arrow_udf("struct<score: double, evidence: array<long>>")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        index, rows = _index(examples), []
-        for at in range(0, len(texts), 512):
-            part = [t or b"" for t in texts[at:at + 512].cast(pa.binary()).to_pylist()]
-            rows += index.scores(term_counts(part, index.terms))
-        return pa.array([{"score": score, "evidence": ids} for score, ids in rows], kind)
-
+    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Read once for each task, and gone after it.
+        index = _index(examples)
+        for texts in batches:
+            rows = []
+            for at in range(0, len(texts), 512):
+                part = [t or b"" for t in texts[at:at + 512].cast(pa.binary()).to_pylist()]
+                rows += index.scores(term_counts(part, index.terms))
+            yield pa.array([{"score": score, "evidence": ids} for score, ids in rows], kind)
+
+    ship_package()
     return docs.withColumn("toxicity", toxicity("text"))
 
 

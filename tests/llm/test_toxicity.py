@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from changeyard.llm import toxicity
+from changeyard.streaming.runner import use_rocksdb_state
 
 
 def made_up_documents(n, seed):
@@ -37,11 +38,27 @@ def test_search_equals_brute_force():
         if r.terms:
             query = index.vector((np.array(r.terms), np.array(r.counts)))
             cosines = dense[:, r.terms] @ query
-            best = np.lexsort((np.arange(len(cosines)), -cosines.round(9)))[:toxicity.NEAREST]
+            best = np.lexsort((index.place, -cosines.round(9)))[:toxicity.NEAREST]
             found, scores = index.nearest(np.array(r.terms), query)
             assert found.tolist() == [b for b in best.tolist() if cosines[b] > 0] and np.allclose(scores, cosines[found])
 
 
+def test_blocks_of_other_examples_are_skipped():
+    """Made-up examples in four languages of 40 words: a text is compared with those of its own, and finds the same ones."""
+    rng = np.random.default_rng(5)
+    rows = [toxicity.Example(i, i % 2, *np.unique(i % 4 * 40 + rng.zipf(1.3, 30) % 40, return_counts=True)) for i in range(4000)]
+    index = toxicity.build_index(np.arange(160, dtype=np.uint64), rows)
+    queries = [(r.terms, index.vector((r.terms, r.counts))) for r in rows[:100]]
+    cosines, found = index.cosines(queries), index.all_nearest(queries)
+    assert (cosines < 0).mean() > 0.5
+    dense = np.zeros((4000, 160))
+    for example, doc_id in enumerate(index.ids):
+        dense[example, rows[doc_id].terms] = index.vector((rows[doc_id].terms, rows[doc_id].counts))
+    for (terms, vector), (best, _) in zip(queries, found):
+        every = (dense[:, terms] @ vector).round(9)
+        assert best.tolist() == np.lexsort((index.place, -every))[:toxicity.NEAREST].tolist()
+
+
 def test_held_out_accuracy(spark):
     rows = made_up_documents(1500, 1)
     docs = spark.createDataFrame([(i, t, "x") for i, t, _ in rows] + [(None, None, "x"), (-1, "", "x"), (-2, "lout " * 90_000, "x")],
@@ -80,3 +97,11 @@ def test_without_two_kinds_of_labels(spark, labels):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     examples = toxicity.learn(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
     assert all(0 <= r.toxicity.score <= 1 for r in toxicity.with_scores(docs, examples).collect())
+
+
+def test_after_a_stream_job(spark, tmp_path):
+    """Stream jobs set the session up for their processors; scoring still works then."""
+    use_rocksdb_state(spark)
+    docs = spark.createDataFrame([(i, f"word{i % 3} oaf") for i in range(9)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(9)], "doc_id long, toxic int")
+    assert toxicity.with_scores(docs, toxicity.learn(docs, labels)).count() == 9
