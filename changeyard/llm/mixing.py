@@ -55,13 +55,12 @@ def with_copies(docs: DataFrame, weight: Column, share: float = 1.5, ceiling: fl
     new = ["size", "source_size", "target", "copies"]
     docs = docs.drop(*new)
     targets = stored(source_targets(docs, weight, share, ceiling), "source_targets")
-    targets = targets.withColumnRenamed("source", "target_source")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
-    return (docs.join(targets, F.col("source").eqNullSafe(F.col("target_source")))
-            .withColumn("size", word_count(F.col("text")))
-            .withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long"))
-            .select(*docs.columns, *new))
+    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
+    return (docs.alias("doc").join(targets.alias("goal"), F.expr("doc.source <=> goal.source"))
+            .select(*(F.col(f"doc.`{c}`") for c in docs.columns), word_count(F.col("text")).alias("size"), "source_size", "target",
+                    copies.alias("copies")))
 
 
 def mix_sources(docs: DataFrame, weight: Column, share: float = 1.5, ceiling: float = 2.0,
