@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from changeyard.llm.tokens import text_encoder
+from changeyard.llm.tokens import REMEMBERED, text_encoder
 from changeyard.sources.tables import read_table
 from changeyard.workspace import ship_package
 
@@ -37,19 +37,20 @@ def cut(n: int, capacity: int) -> list[tuple[int, int]]:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY,
-                 group_pieces: int = GROUP_PIECES, keep_ids: bool = False) -> DataFrame:
+                 group_pieces: int = GROUP_PIECES, keep_ids: bool = False, remembered: int = REMEMBERED) -> DataFrame:
     """Tokenised pieces of every document, dealt into groups of about ``group_pieces`` for packing.
 
     One row for each piece with its place in the document and the CRC-32 of
     its ids (little-endian, 32 bits each), and those ``ids`` themselves if
-    asked for. ``end_id`` follows each document. Null texts are empty.
+    asked for. ``end_id`` follows each document. Null texts are empty. A worker
+    remembers the ids of ``remembered`` pieces of text: fewer save memory, more save time.
     """
     ship_package()
     groups = max(1, round(docs.count() / group_pieces))
     fields = ["packing_group", "doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
+        encoder = text_encoder(tokenizer, remembered)
         # Dealt out in turn, so that no key, however frequent, makes a group large.
         turn = TaskContext.get().partitionId() * 7919
         for batch in batches:

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Pieces that a worker remembers; later ones are encoded each time they come up.
+#: Pieces that a worker remembers, at about 350 bytes each; later ones are encoded each time they come up.
 REMEMBERED = 600_000
 
 _PIECE_BORDER = re.compile(r"(?<=\S) (?=\S)")
@@ -29,7 +29,8 @@ class TextEncoder:
     its usual pattern and adds no leading space.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.library = Tokenizer.from_file(path)
         size = self.library.get_vocab_size()
         self._opens_piece = np.zeros(size, bool)
@@ -83,13 +84,13 @@ class TextEncoder:
         for text, own, again in zip(texts, np.split(ids, last[borders[1:-1] - 1]), split_again.tolist()):
             start = self._uneven(text) if again else self._direct(text.partition(" ")[0])
             encoded.append(np.frombuffer(start, np.uint32) if again else np.concatenate([np.frombuffer(start, np.uint32), own]))
-        if len(known) > REMEMBERED:
+        if len(known) > self.remembered:
             for piece in missing:
                 del known[piece]
         return encoded
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, remembered: int = REMEMBERED) -> TextEncoder:
     """The worker's encoder for the vocabulary file at ``path``, loaded once."""
-    return TextEncoder(path)
+    return TextEncoder(path, remembered)
