@@ -34,7 +34,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every piece of a document, and its place in a sequence of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack(packing.token_pieces(docs, tokenizer, end_id=0, group_pieces=8192, keep_ids=True))
+    # Workers still hold memory of the stages before, so they remember fewer pieces of text here.
+    return packing.pack(packing.token_pieces(docs, tokenizer, end_id=0, group_pieces=8192, keep_ids=True, remembered=150_000))
 
 
 STAGES = [("toxicity", remove_toxic), ("near duplicates", remove_near_duplicates), ("source mix", mix), ("packing", pack)]
