@@ -54,6 +54,9 @@ TOTAL_CHANGE = T.StructType(list(S.PAYER_TOTAL.fields) + [T.StructField("change"
 #: How long a registration may be idle before it is forgotten, and how far the stream's time trails its newest message.
 DETAIL_IDLE_MS, DETAIL_DELAY = 12 * 3600 * 1000, "2 hours"
 
+#: Consecutive offsets of a topic partition that share one state entry.
+OFFSET_RUN = 65_536
+
 
 def _arrival(records: DataFrame) -> Column:
     return (F.unix_millis("broker_ts") if "broker_ts" in records.columns else F.lit(None).cast("long")).alias("arrived_ms")
@@ -312,8 +315,18 @@ def stream_levy_orphans_job(spark: SparkSession, folder: str, run: str | None =
 
 
 def ingest_messages(levy_messages: DataFrame, payer_messages: DataFrame) -> DataFrame:
-    """Both topics as one stream with each (topic, partition, offset) once."""
-    return levy_messages.unionByName(payer_messages).dropDuplicates(S.MESSAGE_KEY)
+    """Both topics as one stream with each (topic, partition, offset) once, however late it is delivered again.
+
+    Offsets are remembered as ranges, in a state entry for each ``OFFSET_RUN``
+    of a partition, so that one busy partition still spreads over many tasks.
+    """
+    # Times travel as numbers, which no time zone changes.
+    messages = levy_messages.unionByName(payer_messages).select(
+        *(F.unix_micros(c).alias(c) if c == "broker_ts" else c for c in S.MESSAGE.names),
+        F.floor(F.col("msg_offset") / OFFSET_RUN).alias("run"))
+    numbered = T.StructType([T.StructField(f.name, T.LongType()) if f.name == "broker_ts" else f for f in S.MESSAGE]).add("run", "long")
+    once = messages.groupBy("topic", "kafka_partition", "run").transformWithStateInPandas(P.SeenOffsets(), numbered, "Append", "None")
+    return once.withColumn("broker_ts", F.timestamp_micros("broker_ts")).select(*S.MESSAGE.names)
 
 
 def cdc_message_ingest_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:

@@ -14,6 +14,8 @@ from collections import Counter
 from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -277,3 +279,40 @@ class PairCounter(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class SeenOffsets(StatefulProcessor):
+    """Passes each message offset on once, however often it is delivered.
+
+    Input frames, grouped by a run of offsets of one topic partition, have a
+    ``msg_offset``. The state is the sorted borders of the ranges seen so far
+    (a start, the end after it, the next start, ...), so it grows with the gaps
+    between offsets and not with the messages.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.borders = handle.getValueState("borders", "borders binary")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        stored = self.borders.get()
+        borders = np.frombuffer(bytes(stored[0]), np.int64) if stored else np.empty(0, np.int64)
+        known = borders
+        for frame in rows:
+            # An offset inside a range has an odd number of borders at or below it.
+            seen = np.searchsorted(borders, frame["msg_offset"].to_numpy(), side="right") % 2 == 1
+            new = frame[~seen].drop_duplicates("msg_offset")
+            if len(new):
+                borders = add_offsets(borders, new["msg_offset"].to_numpy())
+                yield new
+        if borders is not known:
+            self.borders.update((borders.tobytes(),))
+
+    def close(self) -> None:
+        pass
+
+
+def add_offsets(borders: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Borders of the ranges with distinct ``offsets`` added, none of which lies in a range yet."""
+    # Where one range ends and the next one starts, both borders go.
+    every, times = np.unique(np.concatenate([borders, offsets, offsets + 1]), return_counts=True)
+    return every[times == 1]

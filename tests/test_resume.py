@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime
 
+import numpy as np
+
 from changeyard import schemas as S
 from changeyard.operators import changelog
 from changeyard.streaming import cdc, orders
+from changeyard.streaming.processors import add_offsets
 from changeyard.streaming.sinks import BatchLog
 from tests.conftest import rows_of
 
@@ -84,3 +87,33 @@ def test_forgotten_registration_comes_back(spark, tmp_path):
         state = spark.read.format("statestore").option("stateVarName", "versions").load(f"{run}/checkpoints/detail")
         assert {r.key[0] for r in state.collect()} == remembered
     assert [r.value for r in spark.read.parquet(f"{run}/cdc_rejects").collect()] == ["broken"]
+
+
+def test_offsets_merge_into_ranges():
+    rng, seen, borders = np.random.default_rng(5), set(), np.empty(0, np.int64)
+    for _ in range(60):
+        new = np.array(sorted(set(rng.integers(0, 300, 12).tolist()) - seen), np.int64)
+        seen |= set(new.tolist())
+        borders = add_offsets(borders, rng.permutation(new))
+        assert {o for a, b in borders.reshape(-1, 2).tolist() for o in range(a, b)} == seen
+        assert (np.diff(borders) > 0).all()
+
+
+def test_messages_delivered_again_after_a_stop(spark, tmp_path, monkeypatch):
+    """Every message is stored once, and what is remembered of them shrinks as gaps close."""
+    monkeypatch.setattr(cdc, "OFFSET_RUN", 100)
+    folder, run = str(tmp_path / "tables"), str(tmp_path / "run")
+    land_changes(spark, folder, "payer_changes", 0, [None, ""])
+    # First offset and number of messages of each delivery; 40 to 49 come late, after 50 to 149.
+    deliveries, seen = [(0, 40), (50, 100), (20, 15), (40, 10), (0, 150)], set()
+    for hours, (first, count) in enumerate(deliveries):
+        land_changes(spark, folder, "levy_changes", first, [f" line {first + i}" for i in range(count)], -hours)
+        seen |= set(range(first, first + count))
+        # The payer message with the same topic, partition and offset is the same message.
+        found = cdc.cdc_message_ingest_job(spark, folder, run).collect()
+        assert sorted(r.msg_offset for r in found) == sorted(seen)
+        assert all(r.value == f" line {r.msg_offset}" for r in found if r.msg_offset > 1 and r.msg_key is None)
+    state = spark.read.format("statestore").option("stateVarName", "borders").load(f"{run}/checkpoints/ingest").collect()
+    ranges = sorted(np.frombuffer(bytes(r.value[0]), np.int64).tolist() for r in state)
+    assert ranges == [[0, 100], [100, 150]]
+    assert {r.broker_ts.minute for r in found} == {0}
