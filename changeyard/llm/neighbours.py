@@ -3,12 +3,17 @@
 Vectors are dealt into shards, each small enough for one task. A shard links
 every vector to a few others: greedy searches propose neighbours, and a
 neighbour is dropped if another one already leads towards it. Queries walk
-the graph of every shard with a beam, and their best finds are merged.
+the graphs of every shard with a beam, and their best finds are merged.
+
+A shard has two graphs. One links a vector to those of large inner product
+with it, which is where a query like it wants to go. Groups of similar vectors
+can be cut off from each other there, so the other one links by distance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +25,28 @@ from changeyard.workspace import ship_package
 
 #: Vectors of one shard, about.
 SHARD = 8192
-#: Neighbours kept for each vector, and how much longer a detour may be than the link it replaces.
-DEGREE, RELAXED = 32, 1.2
-#: Vectors that a search keeps in view, when linking and when querying.
-LINK_BEAM, QUERY_BEAM = 48, 128
+#: Vectors that a query keeps in view.
+QUERY_BEAM = 128
 #: Searches that run side by side.
 SIDE_BY_SIDE = 256
 
 
+class Links(NamedTuple):
+    """How a graph is linked.
+
+    ``degree`` neighbours are kept for each vector. One is dropped if another is
+    ``relaxed`` times nearer to it than the vector itself. Searches for
+    neighbours keep ``beam`` vectors in view.
+    """
+
+    degree: int
+    relaxed: float
+    beam: int
+
+
+BY_PRODUCT, BY_DISTANCE = Links(32, 2.0, 48), Links(16, 1.0, 32)
+
+
 def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
     """The ``beam`` nearest points that a walk from point 0 finds for each query, nearest first; -1 where fewer."""
     rows = np.arange(len(queries))
@@ -53,51 +72,51 @@ def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam
     return ids
 
 
-def prune(points: np.ndarray, rows: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Up to ``DEGREE`` diverse neighbours for each of ``rows`` out of its candidates (-1 for none)."""
+def prune(points: np.ndarray, origins: np.ndarray, rows: np.ndarray, candidates: np.ndarray, links: Links) -> np.ndarray:
+    """Diverse neighbours near the origin of each of ``rows``, out of its candidates (-1 for none)."""
     candidates = np.sort(np.where(candidates == rows[:, None], -1, candidates), axis=1)
     candidates[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -1
     vectors, own = points[candidates], np.arange(len(rows))
-    distance = ((vectors - points[rows, None]) ** 2).sum(axis=2)
+    distance = ((vectors - origins[rows, None]) ** 2).sum(axis=2)
     left = np.where(candidates < 0, np.inf, distance)
-    chosen = np.full((len(rows), DEGREE), -1)
-    for place in range(DEGREE):
+    chosen = np.full((len(rows), links.degree), -1)
+    for place in range(links.degree):
         best = np.argmin(left, axis=1)
         found = np.isfinite(left[own, best])
         if not found.any():
             break
         chosen[found, place] = candidates[own, best][found]
-        detour = ((vectors - vectors[own, best][:, None]) ** 2).sum(axis=2) * RELAXED ** 2
+        detour = ((vectors - vectors[own, best][:, None]) ** 2).sum(axis=2) * links.relaxed ** 2
         left[(detour <= distance) & found[:, None]] = np.inf
         left[own, best] = np.inf
     return chosen
 
 
-def build_graph(points: np.ndarray) -> np.ndarray:
-    """Neighbours of every point, in rows padded with -1. The points come in random order."""
-    graph = np.full((len(points), DEGREE), -1)
+def build_graph(points: np.ndarray, origins: np.ndarray, links: Links) -> np.ndarray:
+    """Neighbours of every point, in rows padded with -1: points near its origin. The points come in random order."""
+    graph = np.full((len(points), links.degree), -1)
 
     def link(rows: np.ndarray, known: int) -> None:
         for at in range(0, len(rows), SIDE_BY_SIDE):
             part = rows[at:at + SIDE_BY_SIDE]
-            proposed = beam_search(points[:known], graph[:known], points[part], LINK_BEAM)
-            graph[part] = prune(points, part, np.concatenate([proposed, graph[part]], axis=1))
+            proposed = beam_search(points[:known], graph[:known], origins[part], links.beam)
+            graph[part] = prune(points, origins, part, np.concatenate([proposed, graph[part]], axis=1), links)
         # Links also run back, nearest first, as far as the other end has room for them.
         start, slot = np.nonzero(graph[rows] >= 0)
         start, end = rows[start], graph[rows[start], slot]
-        order = np.lexsort((((points[start] - points[end]) ** 2).sum(axis=1), end))
+        order = np.lexsort((((points[start] - origins[end]) ** 2).sum(axis=1), end))
         start, end = start[order], end[order]
         ends, first, counts = np.unique(end, return_index=True, return_counts=True)
         rank = np.arange(len(end)) - np.repeat(first, counts)
-        back = np.full((len(ends), DEGREE), -1)
-        kept = rank < DEGREE
+        back = np.full((len(ends), links.degree), -1)
+        kept = rank < links.degree
         back[np.repeat(np.arange(len(ends)), counts)[kept], rank[kept]] = start[kept]
         for at in range(0, len(ends), SIDE_BY_SIDE):
             part = ends[at:at + SIDE_BY_SIDE]
-            graph[part] = prune(points, part, np.concatenate([graph[part], back[at:at + SIDE_BY_SIDE]], axis=1))
+            graph[part] = prune(points, origins, part, np.concatenate([graph[part], back[at:at + SIDE_BY_SIDE]], axis=1), links)
 
     size = min(len(points), SIDE_BY_SIDE)
-    graph[:size] = prune(points, np.arange(size), np.tile(np.arange(size), (size, 1)))
+    graph[:size] = prune(points, origins, np.arange(size), np.tile(np.arange(size), (size, 1)), links)
     while size < len(points):
         grown = min(len(points), 2 * size)
         link(np.arange(size, grown), size)
@@ -114,17 +133,21 @@ class Shard:
         # One more dimension makes all vectors equally long; then the nearest has the largest inner product.
         norms = (vectors ** 2).sum(axis=1)
         self.points = np.column_stack([vectors, np.sqrt(norms.max() - norms)]).astype(np.float32)
-        self.graph = build_graph(self.points)
+        self.graphs = [build_graph(self.points, self.as_queries(vectors), BY_PRODUCT),
+                       build_graph(self.points, self.points, BY_DISTANCE)]
+
+    def as_queries(self, vectors: np.ndarray) -> np.ndarray:
+        """Places to search from: scaled to the length of the points, so that single precision is enough for any vector."""
+        scaled = vectors * (np.linalg.norm(self.points[0]) / np.linalg.norm(vectors, axis=1, keepdims=True))
+        return np.pad(scaled, ((0, 0), (0, 1))).astype(np.float32)
 
     def search(self, query_ids: list[int], queries: np.ndarray, k: int) -> Iterator[tuple[int, int, float]]:
         for at in range(0, len(queries), SIDE_BY_SIDE):
             part = queries[at:at + SIDE_BY_SIDE]
-            # Scaled to the length of the points, so that single precision is enough for any query.
-            scaled = part * (np.linalg.norm(self.points[0]) / np.linalg.norm(part, axis=1, keepdims=True))
-            found = beam_search(self.points, self.graph, np.pad(scaled, ((0, 0), (0, 1))).astype(np.float32),
-                                max(QUERY_BEAM, 2 * k))
+            places, beam = self.as_queries(part), max(QUERY_BEAM, 2 * k)
+            found = np.concatenate([beam_search(self.points, graph, places, beam) for graph in self.graphs], axis=1)
             for query_id, query, near in zip(query_ids[at:at + SIDE_BY_SIDE], part, found):
-                near = near[near >= 0]
+                near = np.unique(near[near >= 0])
                 scores = (self.vectors[near] * query).sum(axis=1)
                 hits = sorted((-s, i) for s, n in zip(scores.tolist(), near.tolist()) for i in self.ids[n] if i != query_id)
                 yield from ((query_id, i, -s) for s, i in hits[:k])

@@ -35,6 +35,24 @@ def test_recall(spark, monkeypatch, shard, scaled):
     assert [i for i, _ in found[120]] == [99, *range(100, 109)] or scaled
 
 
+@pytest.mark.parametrize("groups", [0, 100])
+def test_recall_on_a_full_shard(groups):
+    """Random directions of mixed lengths, and tight groups of similar vectors."""
+    rng, size = np.random.default_rng(3), neighbours.SHARD
+    vectors = rng.normal(size=(size, 64))
+    if groups:
+        vectors = rng.normal(size=(groups, 64))[rng.integers(0, groups, size)] + 0.1 * vectors
+    else:
+        vectors *= rng.uniform(0.1, 3, (size, 1))
+    shard = neighbours.Shard(vectors, [[i] for i in range(size)])
+    queries = np.arange(0, size, 40)
+    found = {(q, i) for q, i, _ in shard.search(queries.tolist(), vectors[queries], 20)}
+    scores = vectors[queries] @ vectors.T
+    scores[np.arange(len(queries)), queries] = -np.inf
+    best = {(q, i) for q, near in zip(queries.tolist(), np.argsort(-scores, axis=1)[:, :20].tolist()) for i in near}
+    assert len(found & best) / len(best) > 0.9
+
+
 def test_few_and_no_vectors(spark):
     frame = spark.createDataFrame([(0, [1.0, 2.0]), (1, [2.0, 1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in neighbours.nearest_vectors(frame, "vec_id = 0").collect()] == [(0, 1, 1, 4.0)]
