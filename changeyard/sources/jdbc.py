@@ -29,51 +29,14 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str |
     return reader.load()
 
 
-def key_bounds(spark: SparkSession, url: str, table: str, column: str,
-               properties: Mapping[str, str] | None = None) -> tuple[int, int]:
-    """Lowest and highest value of ``column``, read by the database itself."""
-    q = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
-    row = scan_jdbc(spark, url, q, properties=properties).first()
-    return int(row["lo"] or 0), int(row["hi"] or 0)
-
-
-def existing_batch_ids(spark: SparkSession, url: str, table: str, batch_col: str = "batch_id",
-                       properties: Mapping[str, str] | None = None) -> DataFrame:
-    """The batch ids already stored in a changelog table (read by the database)."""
-    q = f"(SELECT DISTINCT {batch_col} FROM {table}) stored"
-    return scan_jdbc(spark, url, q, properties=properties)
-
-
-def append_changelog_jdbc(batch: DataFrame, batch_id: int, url: str, table: str,
-                          properties: Mapping[str, str] | None = None, batch_size: int = 10000) -> bool:
-    """Insert one micro-batch of changelog rows into ``table`` unless its batch id is stored.
-
-    Rows are inserted, never updated or deleted, with ``batch_id`` as the
-    last column. A batch already present is skipped, so a replayed
-    micro-batch is stored once. Returns whether rows were written. The
-    batch is written in one job with JDBC batching; a database that rolls
-    back a failed job keeps the table free of partial batches.
-    """
-    spark = batch.sparkSession
-    stored = existing_batch_ids(spark, url, table, properties=properties).where(
-        F.col("batch_id") == F.lit(batch_id)).limit(1).count()
-    if stored:
-        return False
-    writer = (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.format("jdbc")
-              .option("url", url).option("dbtable", table).option("batchsize", batch_size)
-              .option("isolationLevel", "SERIALIZABLE").mode("append"))
-    for k, v in (properties or {}).items():
-        writer = writer.option(k, v)
-    writer.save()
-    return True
-
-
 def publish_changelog_jdbc(batch: DataFrame, batch_id: int, url: str, table: str, staging_table: str,
                            properties: Mapping[str, str] | None = None, batch_size: int = 10000) -> bool:
     """Stage one micro-batch, check it, and publish it to ``table`` in one database transaction.
 
     The rows (with ``batch_id`` as last column) are first written in
-    parallel to ``staging_table``. The driver then opens one connection and,
+    parallel to ``staging_table``, which belongs to this stream alone and is
+    emptied before, so that rows of a write that failed half way do not stay
+    there. The driver then opens one connection and,
     in a single transaction, checks that the batch id is not yet published
     and that the staged row count is the batch's, copies the staged rows
     into ``table`` and removes them from staging. A replayed micro-batch is
@@ -86,7 +49,7 @@ def publish_changelog_jdbc(batch: DataFrame, batch_id: int, url: str, table: str
     try:
         expected = rows.count()
         writer = (rows.write.format("jdbc").option("url", url).option("dbtable", staging_table)
-                  .option("batchsize", batch_size).mode("append"))
+                  .option("batchsize", batch_size).option("truncate", True).mode("overwrite"))
         for k, v in (properties or {}).items():
             writer = writer.option(k, v)
         writer.save()
