@@ -38,7 +38,7 @@ BATCH_DOCUMENTS = 512
 
 #: Arrays of a pair file (hash, count) and of a word file: hash, count, distinct words before it,
 #: and how many words follow it once, twice, and more often.
-PAIR_ARRAYS, WORD_ARRAYS = ("<u8", "<u4"), ("<u8", "<i8", "<u4", "<u4", "<u4", "<u4")
+PAIR_ARRAYS, WORD_ARRAYS = ("<u8", "<i8"), ("<u8", "<i8", "<u4", "<u4", "<u4", "<u4")
 
 
 def word_stream(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +169,7 @@ def learn(docs: DataFrame) -> PairModel:
         before, after = place[:len(first)], place[len(first):]
         about = [np.bincount(after, counts, len(words)), np.bincount(after, minlength=len(words)),
                  *(np.bincount(before[own], minlength=len(words)) for own in (counts == 1, counts == 2, counts > 2))]
-        listed = {"shard": key[0].as_py(), "kind": "pair file", "path": write_arrays(folder, hashes, counts.astype("<u4")),
+        listed = {"shard": key[0].as_py(), "kind": "pair file", "path": write_arrays(folder, hashes, counts),
                   "totals": [len(hashes), *(int((counts == k).sum()) for k in (1, 2, 3, 4))]}
         kinds = WORD_ARRAYS[1:]
         return pa.Table.from_pylist([listed, *rows("words", by_shard(

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from changeyard.llm import ngram_model
@@ -74,3 +75,10 @@ def test_nothing_to_learn_from(spark):
     frame = spark.createDataFrame([("a b",), (None,)], "text string")
     model = ngram_model.learn(frame.limit(0))
     assert [r.p.score for r in frame.select(ngram_model.text_probability("text", model).alias("p")).collect()] == [0, 0]
+
+
+def test_files_keep_pair_counts_beyond_32_bits(tmp_path):
+    hashes, counts = np.array([3, 2**63 + 1], np.uint64), np.array([1, 2**32 + 5])
+    path = ngram_model.write_arrays(tmp_path.as_uri(), hashes, counts)
+    stored = ngram_model.map_arrays(path, ngram_model.PAIR_ARRAYS)
+    assert [a.tolist() for a in stored] == [hashes.tolist(), counts.tolist()]
