@@ -29,7 +29,7 @@ from changeyard.plans.warehouse import (LEVY_ARCHIVE_TABLE, LEVY_TOPIC_TABLE, PA
 from changeyard.sources.messages import landed_message_stream
 from changeyard.sources.tables import read_table
 from changeyard.streaming import processors as P
-from changeyard.streaming.runner import run_available, use_rocksdb_state
+from changeyard.streaming.runner import STATE_ENTRIES, as_record, by_entry, run_available, state_entry, use_rocksdb_state
 from changeyard.streaming.sinks import BatchLog, PartedTable
 from changeyard.workspace import run_folder
 
@@ -57,6 +57,9 @@ DETAIL_IDLE_MS, DETAIL_DELAY = 12 * 3600 * 1000, "2 hours"
 #: Consecutive offsets of a topic partition that share one state entry.
 OFFSET_RUN = 65_536
 
+#: State entries that the pending levies of one registration are dealt out to.
+LEVY_SHARES = 8
+
 
 def _arrival(records: DataFrame) -> Column:
     return (F.unix_millis("broker_ts") if "broker_ts" in records.columns else F.lit(None).cast("long")).alias("arrived_ms")
@@ -169,11 +172,20 @@ def latest_levy_changes(levy_messages: DataFrame) -> DataFrame:
 
 
 def orphan_levy_changes(levy_messages: DataFrame, payer_messages: DataFrame) -> DataFrame:
-    """Streaming anti-join changelog: live levy records of registrations without a payer change."""
-    levy = tag_levy(decode.levy_changes(levy_messages))
-    payer = tag_payer(decode.payer_changes(payer_messages))
-    return levy.unionByName(payer).groupBy("reg_id").transformWithState(
-        P.PendingOrphans(), LEVY_CHANGE, "Append", "None")
+    """Streaming anti-join changelog: live levy records of registrations without a payer change.
+
+    The levies of a registration are dealt out to ``LEVY_SHARES`` state entries,
+    so that one with very many is spread. Its payer changes go to all of them.
+    """
+    def dealt(share: Column) -> Column:
+        return F.concat_ws("-", state_entry("reg_id", STATE_ENTRIES // LEVY_SHARES), share).alias("entry")
+
+    fields = as_record(*P.LEVY_RECORD, "seq")
+    levy = decode.levy_changes(levy_messages).select(dealt(F.pmod(F.xxhash64(fields), F.lit(LEVY_SHARES))), as_record("reg_id", fields))
+    payer = by_entry(decode.payer_changes(payer_messages).select(state_entry("reg_id", STATE_ENTRIES // LEVY_SHARES), as_record("reg_id")))
+    payer = (payer.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(LEVY_SHARES - 1))))
+             .select(F.concat_ws("-", "entry", "share").alias("entry"), "records"))
+    return by_entry(levy).unionByName(payer).groupBy("entry").transformWithState(P.PendingOrphans(), LEVY_CHANGE, "Append", "None")
 
 
 def total_changes(detail_changelog: DataFrame) -> DataFrame:

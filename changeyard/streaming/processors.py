@@ -54,6 +54,16 @@ DETAIL_OUT = ("taxpayer_id", "reg_id", "tax_amount", "levy_id", "item_code", "ch
 LEVY_OUT = ("tax_amount", "item_code", "levy_id", "reg_id", "etl_date", "op", "seq", "change")
 
 
+def _records(rows: Iterator[Row]) -> Iterator[list]:
+    """The records that rows of ``entry`` and ``records`` hold."""
+    for _, records in rows:
+        yield from json.loads(records)
+
+
+def _amount(text: str | None) -> Decimal | None:
+    return None if text is None else Decimal(text)
+
+
 def _row(names, values) -> Row:
     return Row(**dict(zip(names, values)))
 
@@ -150,45 +160,47 @@ class LatestVersionJoin(StatefulProcessor):
 
 
 class PendingOrphans(StatefulProcessor):
-    """Levy records of a registration with no payer change seen yet (a streamed anti-join).
-
-    Input rows, grouped by ``reg_id``: ``side`` and the levy record fields.
-    A distinct levy record is emitted with ``I`` while no payer row of its
-    registration has been seen, and withdrawn with ``D`` when one arrives;
-    afterwards the registration's levies are never emitted. Each pending
-    record is a state entry of its own, so a micro-batch only writes what it adds.
+    """Levy records of registrations with no payer change seen yet (a streamed anti-join).
+
+    Input rows, grouped by ``entry``: ``entry, records``, a JSON list of
+    ``[reg_id]`` for a payer change and ``[reg_id, levy]`` for a levy record,
+    itself a JSON text. A distinct levy record is emitted with ``I`` while no
+    payer change of its registration has been seen, and withdrawn with ``D``
+    when one arrives; afterwards the registration's levies are never emitted.
+    The levies of a registration may be dealt out to several entries, if its
+    payer changes go to all of them.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("payer_seen", "seen boolean")
-        self.pending = handle.getMapState("pending_records", "record string", "pending boolean")
+        self.seen = handle.getValueState("payers_seen", "reg_ids string")
+        self.pending = handle.getValueState("pending_records", "records string")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        reg_id = key[0]
-        if self.seen.get() is not None:
-            return
-        arrived, partner = set(), False
-        for r in rows:
-            if r["side"] == PAYER_SIDE:
-                partner = True
-            else:
-                arrived.add((r["tax_amount"], r["item_code"], r["levy_id"], r["etl_date"], r["op"], r["seq"]))
-
-        def make(rec, change):
-            return _row(LEVY_OUT, (rec[0], rec[1], rec[2], reg_id, rec[3], rec[4], rec[5], change))
-
-        if partner:
-            for (text,) in self.pending.keys():
-                r = json.loads(text)
-                yield make((None if r[0] is None else Decimal(r[0]), *r[1:]), DELETE)
-            self.pending.clear()
-            self.seen.update((True,))
-            return
-        for rec in arrived:
-            text = json.dumps([None if rec[0] is None else str(rec[0]), *rec[1:]])
-            if not self.pending.containsKey((text,)):
-                self.pending.updateValue((text,), (True,))
-                yield make(rec, INSERT)
+        seen, pending = (json.loads(stored[0]) if (stored := state.get()) else None for state in (self.seen, self.pending))
+        seen, pending = set(seen or ()), {reg_id: set(texts) for reg_id, texts in pending or ()}
+        partners: set = set()
+        arrived: dict[str | None, set[str]] = {}
+        for reg_id, *levy in _records(rows):
+            if not levy:
+                partners.add(reg_id)
+                arrived.pop(reg_id, None)
+            elif reg_id not in seen and reg_id not in partners:
+                arrived.setdefault(reg_id, set()).add(levy[0])
+        partners -= seen
+        withdrawn = {reg_id: pending.pop(reg_id) for reg_id in partners & pending.keys()}
+        added = {reg_id: texts - pending.get(reg_id, set()) for reg_id, texts in arrived.items()}
+        if partners:
+            self.seen.update((json.dumps(list(seen | partners)),))
+        if withdrawn or any(added.values()):
+            for reg_id, texts in added.items():
+                pending.setdefault(reg_id, set()).update(texts)
+            self.pending.update((json.dumps([[reg_id, list(texts)] for reg_id, texts in pending.items()]),))
+        out = Row(*LEVY_OUT)
+        for found, change in ((withdrawn, DELETE), (added, INSERT)):
+            for reg_id, texts in found.items():
+                for text in texts:
+                    amount, item_code, levy_id, etl_date, op, seq = json.loads(text)
+                    yield out(_amount(amount), item_code, levy_id, reg_id, etl_date, op, None if seq is None else int(seq), change)
 
     def close(self) -> None:
         pass

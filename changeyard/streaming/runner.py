@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changeyard.workspace import ship_package
 
+#: State entries that the keys of a stateful stream share. A checkpoint keeps the number it began with.
+STATE_ENTRIES = 256
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -18,6 +25,39 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
+def state_entry(key: str, entries: int | None = STATE_ENTRIES) -> Column:
+    """The state entry that holds ``key``, as a column ``entry`` to group by.
+
+    A Python processor pays for each group it is called for far more than for
+    a record, so many keys share an entry, which is read and written as a whole.
+    With ``entries`` None each key has its own, which suits streams that
+    change few keys at a time.
+    """
+    column = F.col(key) if entries is None else F.pmod(F.xxhash64(key), F.lit(entries))
+    return column.cast("string").alias("entry")
+
+
+def as_record(*columns: str | Column) -> Column:
+    """The values of some columns as texts, in one JSON list ``record``."""
+    return F.to_json(F.array(*(F.col(c).cast("string") if isinstance(c, str) else c.cast("string") for c in columns))).alias("record")
+
+
+def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        yield join_records(rows)
+
+
+def join_records(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row for each ``entry`` of ``rows``, with every ``record`` of it in one JSON list ``records``."""
+    joined = rows.groupby("entry", sort=False)["record"].agg(",".join)
+    return pd.DataFrame({"entry": joined.index, "records": "[" + joined.astype(object) + "]"})
+
+
+def by_entry(rows: DataFrame) -> DataFrame:
+    """Rows of ``entry`` and ``record``, joined within each batch of rows, so that a processor gets few of them."""
+    return rows.mapInPandas(_joined, "entry string, records string")
+
+
 def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
     """Start a query that processes everything available now, in micro-batches, and then stops.
 
