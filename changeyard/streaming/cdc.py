@@ -190,8 +190,8 @@ def orphan_levy_changes(levy_messages: DataFrame, payer_messages: DataFrame) ->
 
 def total_changes(detail_changelog: DataFrame) -> DataFrame:
     """Streaming changelog of the totals per taxpayer, from a detail changelog stream."""
-    rows = detail_changelog.select("taxpayer_id", F.col("tax_amount").alias("value"), "change")
-    return rows.groupBy("taxpayer_id").transformWithState(
+    rows = detail_changelog.select(state_entry("taxpayer_id"), as_record("taxpayer_id", "tax_amount", "change"))
+    return by_entry(rows).groupBy("entry").transformWithState(
         P.RetractingSum("taxpayer_id", "tax_amount"), TOTAL_CHANGE, "Append", "None")
 
 

@@ -13,7 +13,7 @@ from changeyard.schemas import INSERT
 from changeyard.sources.tables import read_table, read_table_stream
 from changeyard.streaming import processors as P
 from changeyard.streaming.lines import PAIR, run_pairs_within
-from changeyard.streaming.runner import run_available, use_rocksdb_state
+from changeyard.streaming.runner import as_record, by_entry, run_available, state_entry, use_rocksdb_state
 from changeyard.streaming.sinks import BatchLog
 from changeyard.workspace import run_folder
 
@@ -50,8 +50,8 @@ def pairs(orders: DataFrame) -> DataFrame:
 def pair_count_deltas(orders: DataFrame) -> DataFrame:
     """Per micro-batch and channel-a user, the number of new pairs, without forming them."""
     sides = orders.where(F.col("channel").isin("a", "b")).select(
-        F.col("channel").alias("side"), "users", "amount")
-    return sides.groupBy("amount").transformWithState(
+        state_entry("amount"), as_record("amount", "channel", "users"))
+    return by_entry(sides).groupBy("entry").transformWithState(
         P.PairCounter(), "users int, pairs long", "Append", "None")
 
 
@@ -93,8 +93,8 @@ def run_pair_counts(spark: SparkSession, folder: str, run: str, max_files: int |
     """
     users, counts = BatchLog(f"{run}/user_counts", USER_COUNT_CHANGE), BatchLog(f"{run}/counts", COUNT)
     added = (pair_count_deltas(_lines_stream(spark, folder, max_files))
-             .select("users", F.col("pairs").alias("value"), F.lit(INSERT).alias("change")))
-    changes = added.groupBy("users").transformWithState(P.RetractingSum("users", "pairs"), USER_COUNT_CHANGE, "Append", "None")
+             .select(state_entry("users"), as_record("users", "pairs", F.lit(INSERT))))
+    changes = by_entry(added).groupBy("entry").transformWithState(P.RetractingSum("users", "pairs", int), USER_COUNT_CHANGE, "Append", "None")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         users.write(batch, batch_id)

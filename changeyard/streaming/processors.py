@@ -209,43 +209,41 @@ class PendingOrphans(StatefulProcessor):
 class RetractingSum(StatefulProcessor):
     """Grouped sum over a changelog: ``I`` rows add, ``D`` rows subtract.
 
-    Input rows, grouped by the key: ``value`` (a decimal, possibly NULL) and
-    ``change``. The state holds the signed row count, the signed count of
+    Input rows, grouped by ``entry``: ``entry, records``, a JSON list of
+    ``[key, value, change]`` as texts, with a number, possibly NULL, as value.
+    ``key_type`` turns the text of a key back into its value. The
+    state holds for each key of the entry the signed row count, the signed count of
     non-NULL values and the exact sum, so an emptied group is told apart
     from a total of zero. When the total changes the old total is emitted
     with ``D`` (if the group existed) and the new one with ``I`` (if the
     group still has rows).
     """
 
-    def __init__(self, key_name: str = "key", value_name: str = "value"):
-        self.names = (key_name, value_name, "change")
+    def __init__(self, key_name: str = "key", value_name: str = "value", key_type: type = str):
+        self.names, self.key_type = (key_name, value_name, "change"), key_type
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.acc = handle.getValueState("acc", "rows long, vals long, total string")
+        self.sums = handle.getValueState("sums", "sums string")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        n_rows, n_vals, total = 0, 0, Decimal(0)
-        a = self.acc.get()
-        if a is not None:
-            n_rows, n_vals, total = a[0], a[1], Decimal(a[2])
-        before = (n_rows > 0, total if n_vals > 0 else None)
-        for r in rows:
-            sign = 1 if r["change"] == INSERT else -1 if r["change"] == DELETE else 0
-            n_rows += sign
-            if r["value"] is not None:
-                n_vals += sign
-                total += sign * Decimal(r["value"])
-        after = (n_rows > 0, total if n_vals > 0 else None)
-        if n_rows == 0 and n_vals == 0:
-            self.acc.clear()
-        else:
-            self.acc.update((n_rows, n_vals, str(total)))
-        if before == after:
-            return
-        if before[0]:
-            yield _row(self.names, (key[0], before[1], DELETE))
-        if after[0]:
-            yield _row(self.names, (key[0], after[1], INSERT))
+        stored = self.sums.get()
+        sums = {k: (n_rows, n_vals, Decimal(total)) for k, n_rows, n_vals, total in json.loads(stored[0])} if stored else {}
+        before: dict[str | None, tuple] = {}
+        for k, value, change in _records(rows):
+            n_rows, n_vals, total = sums.get(k, (0, 0, Decimal(0)))
+            before.setdefault(k, (n_rows > 0, total if n_vals > 0 else None))
+            sign = 1 if change == INSERT else -1 if change == DELETE else 0
+            sums[k] = (n_rows + sign, n_vals, total) if value is None else (n_rows + sign, n_vals + sign, total + sign * Decimal(value))
+        after = {k: (sums[k][0] > 0, sums[k][2] if sums[k][1] > 0 else None) for k in before}
+        self.sums.update((json.dumps([[k, n_rows, n_vals, str(total)] for k, (n_rows, n_vals, total) in sums.items() if n_rows or n_vals]),))
+        out = Row(*self.names)
+        for k, old in before.items():
+            if old != after[k]:
+                value = None if k is None else self.key_type(k)
+                if old[0]:
+                    yield out(value, old[1], DELETE)
+                if after[k][0]:
+                    yield out(value, after[k][1], INSERT)
 
     def close(self) -> None:
         pass
@@ -254,40 +252,43 @@ class RetractingSum(StatefulProcessor):
 class PairCounter(StatefulProcessor):
     """Counts the pairs an equi-join of two streams forms, without forming them.
 
-    Input rows, grouped by the join value: ``side`` ('a' or 'b') and
-    ``users`` of side-a rows. The state holds the number of side-b rows and,
-    in an entry for each user, the number of side-a rows. Each micro-batch emits, per side-a
+    Input rows, grouped by ``entry``: ``entry, records``, a JSON list of
+    ``[value, side, users]`` as texts, with the join value, the side ('a' or
+    'b') and the user of side-a rows. The state
+    holds for each join value of the entry the number of side-b rows and the
+    number of side-a rows of each user. Each micro-batch emits, per side-a
     user, how many new pairs the batch formed: new a-rows pair with all
     b-rows so far, and old a-rows with the new b-rows.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.b_rows = handle.getValueState("b_rows", "n long")
-        self.a_rows = handle.getMapState("a_rows", "users string", "n long")
+        self.counts = handle.getValueState("counts", "counts string")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        stored = self.b_rows.get()
-        b_old = stored[0] if stored else 0
-        b_new, a_new = 0, Counter()
-        for r in rows:
-            if r["side"] == "b":
-                b_new += 1
+        stored = self.counts.get()
+        known = {value: (b, dict(a)) for value, b, a in json.loads(stored[0])} if stored else {}
+        b_new, a_new = Counter(), {}
+        for value, side, users in _records(rows):
+            if side == "b":
+                b_new[value] += 1
             else:
-                a_new[r["users"]] += 1
+                a_new.setdefault(value, Counter())[users] += 1
         pairs = Counter()
-        for u, n in a_new.items():
-            pairs[u] += n * (b_old + b_new)
-        if b_new:
-            for (u,), (n,) in self.a_rows.iterator():
-                pairs[int(u) if u else None] += n * b_new
-            self.b_rows.update((b_old + b_new,))
-        for u, n in a_new.items():
-            key = ("" if u is None else str(u),)
-            before = self.a_rows.getValue(key) if self.a_rows.containsKey(key) else (0,)
-            self.a_rows.updateValue(key, (before[0] + n,))
-        for u, n in pairs.items():
+        for value in b_new.keys() | a_new.keys():
+            b_old, a_rows = known.get(value, (0, {}))
+            if b_new[value]:
+                for users, n in a_rows.items():
+                    pairs[users] += n * b_new[value]
+            b_rows = b_old + b_new[value]
+            for users, n in a_new.get(value, {}).items():
+                pairs[users] += n * b_rows
+                a_rows[users] = a_rows.get(users, 0) + n
+            known[value] = (b_rows, a_rows)
+        self.counts.update((json.dumps([[value, b, list(a.items())] for value, (b, a) in known.items()]),))
+        out = Row("users", "pairs")
+        for users, n in pairs.items():
             if n:
-                yield Row(users=u, pairs=n)
+                yield out(None if users is None else int(users), n)
 
     def close(self) -> None:
         pass

@@ -39,3 +39,13 @@ def test_levies_of_one_registration_are_dealt_out(spark, folder, tmp_path):
     land_changes(spark, folder, "payer_changes", 1, ["T,R,20260301,I,5"])
     land_changes(spark, folder, "levy_changes", 400, ["7.50,10101,L,R,20260301,I,900"])
     assert cdc.stream_levy_orphans_job(spark, folder, run).count() == 0
+
+
+def test_amounts_and_users_share_entries(spark, tmp_path):
+    tables, run = str(tmp_path / "tables"), str(tmp_path / "run")
+    land(spark, tables, [(2 * i + (c == "b"), c, f"{i},tea,{i}", 0) for i in range(KEYS) for c in "ab"])
+    users, counts = orders.run_pair_counts(spark, tables, run)
+    assert rows_of(users.read(spark).select("users", "pairs")) == {(i, 1): 1 for i in range(KEYS)}
+    assert counts.read(spark).first().pair_count == KEYS
+    for operator, variable in ((0, "sums"), (1, "counts")):
+        assert 0 < len(entries(spark, f"{run}/checkpoints/counts", variable, operator)) <= STATE_ENTRIES
