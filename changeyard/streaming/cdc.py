@@ -5,7 +5,7 @@ message tables read as file streams); the archives are static history.
 
 The detail stream tags both decoded topics into one stream, reduces every
 input partition to the rows at its own top sequence per registration and side,
-and groups by registration into one stateful processor that emits the detail's
+and groups registrations into one stateful processor that emits the detail's
 insert/delete changelog. The archives are read once: their latest versions are
 the processor's initial state. The totals layer reads that changelog as a
 stream of its own and keeps retracting sums per taxpayer.
@@ -13,10 +13,9 @@ stream of its own and keeps retracting sums per taxpayer.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,23 +28,20 @@ from changeyard.plans.warehouse import (LEVY_ARCHIVE_TABLE, LEVY_TOPIC_TABLE, PA
 from changeyard.sources.messages import landed_message_stream
 from changeyard.sources.tables import read_table
 from changeyard.streaming import processors as P
-from changeyard.streaming.runner import STATE_ENTRIES, as_record, by_entry, run_available, state_entry, use_rocksdb_state
+from changeyard.streaming.runner import STATE_ENTRIES, as_record, by_entry, join_records, run_available, state_entry, use_rocksdb_state
 from changeyard.streaming.sinks import BatchLog, PartedTable
 from changeyard.workspace import run_folder
 
-# One schema for records of both sides, told apart by ``side``.
+# One schema for records of both sides, told apart by ``side``; ``record`` is a JSON list of side, registration and that side's fields.
 TAGGED = T.StructType([
+    T.StructField("entry", T.StringType()),
     T.StructField("side", T.StringType()),
     T.StructField("reg_id", T.StringType()),
     T.StructField("seq", T.LongType()),
-    T.StructField("op", T.StringType()),
-    T.StructField("etl_date", T.StringType()),
-    T.StructField("taxpayer_id", T.StringType()),
-    T.StructField("tax_amount", S.AMOUNT),
-    T.StructField("item_code", T.StringType()),
-    T.StructField("levy_id", T.StringType()),
     T.StructField("arrived_ms", T.LongType()),
+    T.StructField("record", T.StringType()),
 ])
+PACKED = T.StructType([T.StructField("entry", T.StringType()), T.StructField("records", T.StringType())])
 
 DETAIL_CHANGE = T.StructType(list(S.DETAIL.fields) + [T.StructField("change", T.StringType())])
 LEVY_CHANGE = T.StructType(list(S.LEVY.fields) + [T.StructField("change", T.StringType())])
@@ -61,40 +57,36 @@ OFFSET_RUN = 65_536
 LEVY_SHARES = 8
 
 
-def _arrival(records: DataFrame) -> Column:
-    return (F.unix_millis("broker_ts") if "broker_ts" in records.columns else F.lit(None).cast("long")).alias("arrived_ms")
+def _tagged(df: DataFrame, side: str, fields: Sequence[str], entries: int | None) -> DataFrame:
+    arrival = F.unix_millis("broker_ts") if "broker_ts" in df.columns else F.lit(None).cast("long")
+    return df.where(F.col("reg_id").isNotNull() & F.col("seq").isNotNull()).select(
+        state_entry("reg_id", entries), F.lit(side).alias("side"), "reg_id", "seq", arrival.alias("arrived_ms"),
+        as_record(F.lit(side), "reg_id", *fields))
 
 
-def tag_levy(levy: DataFrame) -> DataFrame:
-    """Levy records in the tagged two-sided schema."""
-    return levy.select(F.lit(P.LEVY_SIDE).alias("side"), "reg_id", "seq", "op", "etl_date",
-                       F.lit(None).cast("string").alias("taxpayer_id"), "tax_amount", "item_code", "levy_id", _arrival(levy))
+def tag_levy(levy: DataFrame, entries: int | None = STATE_ENTRIES) -> DataFrame:
+    """Levy records that have a registration and a sequence, in the tagged two-sided schema."""
+    return _tagged(levy, P.LEVY_SIDE, P.LEVY_RECORD, entries)
 
 
-def tag_payer(payer: DataFrame) -> DataFrame:
-    """Payer records in the tagged two-sided schema."""
-    return payer.select(F.lit(P.PAYER_SIDE).alias("side"), "reg_id", "seq", "op", "etl_date", "taxpayer_id",
-                        F.lit(None).cast(S.AMOUNT).alias("tax_amount"), F.lit(None).cast("string").alias("item_code"),
-                        F.lit(None).cast("string").alias("levy_id"), _arrival(payer))
+def tag_payer(payer: DataFrame, entries: int | None = STATE_ENTRIES) -> DataFrame:
+    """Payer records that have a registration and a sequence, in the tagged two-sided schema."""
+    return _tagged(payer, P.PAYER_SIDE, P.PAYER_RECORD, entries)
 
 
-def _versioned(df: DataFrame) -> DataFrame:
-    return df.where(F.col("reg_id").isNotNull() & F.col("seq").isNotNull())
-
-
-def _local_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each batch of rows, only those at the top sequence of their side and registration.
+def _local_top(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of each batch of rows, only those at the top sequence of their side and registration, joined for each state entry.
 
     A row below that can never be a latest version, so dropping it early is
     exact; it bounds what a hot registration sends through the shuffle. The
     rows that stay carry the last arrival of all.
     """
-    for batch in batches:
-        rows = batch.select(["side", "reg_id", "seq", "arrived_ms"]).to_pandas()
+    for rows in batches:
         groups = rows.groupby(["side", "reg_id"], sort=False)
-        last = pa.array(groups["arrived_ms"].transform("max"), pa.int64(), from_pandas=True)
-        batch = batch.set_column(batch.schema.get_field_index("arrived_ms"), "arrived_ms", last)
-        yield batch.filter(pa.array((groups["seq"].transform("max") == rows["seq"]).to_numpy(bool)))
+        last, top = groups["arrived_ms"].transform("max"), groups["seq"].transform("max") == rows["seq"]
+        rows = rows.assign(arrived_ms=last)[top].drop_duplicates(["record"])
+        arrived = ["null" if pd.isna(ms) else int(ms) for ms in rows["arrived_ms"]]
+        yield join_records(rows.assign(record=[f"[{ms},{seq},{record}]" for ms, seq, record in zip(arrived, rows["seq"], rows["record"])]))
 
 
 def _keys_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,19 +99,20 @@ def _keys_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def latest_history(history: DataFrame) -> DataFrame:
-    """One row for each registration of tagged ``history``: the highest sequence of each side, and the records there as JSON."""
+    """One row for each state entry of tagged ``history``: for each registration the highest sequence of each side and the records there, as JSON."""
     place = F.rank().over(Window.partitionBy("reg_id", "side").orderBy(F.desc("seq")))
     columns = []
-    for side, name, fields in ((P.LEVY_SIDE, "levy", P.LEVY_RECORD), (P.PAYER_SIDE, "payer", P.PAYER_RECORD)):
+    for side, name in ((P.LEVY_SIDE, "levy"), (P.PAYER_SIDE, "payer")):
         own = F.col("side") == side
-        record = F.array(*(F.col(f).cast("string") for f in fields))
-        columns += [F.max(F.when(own, F.col("seq"))).alias(f"{name}_seq"),
-                    F.to_json(F.collect_set(F.when(own, record))).alias(name)]
-    return history.withColumn("place", place).where("place = 1").groupBy("reg_id").agg(*columns)
+        fields = F.slice(F.from_json("record", "array<string>"), 3, 100)
+        columns += [F.max(F.when(own, F.col("seq"))).alias(f"{name}_seq"), F.collect_set(F.when(own, fields)).alias(name)]
+    latest = history.withColumn("place", place).where("place = 1").groupBy("entry", "reg_id").agg(*columns)
+    versions = F.struct("reg_id", "levy_seq", "levy", "payer_seq", "payer")
+    return latest.groupBy("entry").agg(F.to_json(F.collect_list(versions)).alias("versions"))
 
 
 def detail_changes(levy_messages: DataFrame, payer_messages: DataFrame, levy_archive: DataFrame,
-                   payer_archive: DataFrame, idle_ms: int | None = None) -> DataFrame:
+                   payer_archive: DataFrame, idle_ms: int | None = None, entries: int | None = None) -> DataFrame:
     """Streaming changelog (``change`` I/D) of the warehouse detail.
 
     ``levy_messages`` and ``payer_messages`` are message streams; the
@@ -131,16 +124,21 @@ def detail_changes(levy_messages: DataFrame, payer_messages: DataFrame, levy_arc
     one then looks the history of its registrations up in the archives, which
     should by then hold what arrived before the idle time. The changelog also
     has ``RESTART`` rows, for :func:`write_after_restarts`.
+
+    Registrations share ``entries`` state entries, ``STATE_ENTRIES`` if not
+    given. Those that can be forgotten have an entry each unless it is given.
     """
-    live = _versioned(tag_levy(decode.decode_levy_messages(levy_messages).where("reason is null"))
-                      .unionByName(tag_payer(decode.decode_payer_messages(payer_messages).where("reason is null"))))
-    history = _versioned(tag_levy(levy_archive).unionByName(tag_payer(payer_archive)))
+    if entries is None and idle_ms is None:
+        entries = STATE_ENTRIES
+    live = (tag_levy(decode.decode_levy_messages(levy_messages).where("reason is null"), entries)
+            .unionByName(tag_payer(decode.decode_payer_messages(payer_messages).where("reason is null"), entries)))
+    history = tag_levy(levy_archive, entries).unionByName(tag_payer(payer_archive, entries))
     if idle_ms is None:
-        return live.mapInArrow(_local_top, TAGGED).groupBy("reg_id").transformWithState(
-            P.LatestVersionJoin(), DETAIL_CHANGE, "Append", "None", initialState=latest_history(history).groupBy("reg_id"))
+        return live.mapInPandas(_local_top, PACKED).groupBy("entry").transformWithState(
+            P.LatestVersionJoin(), DETAIL_CHANGE, "Append", "None", initialState=latest_history(history).groupBy("entry"))
     live = live.withColumn("arrived", F.timestamp_millis("arrived_ms")).withWatermark("arrived", DETAIL_DELAY).drop("arrived")
     fetched = live.select("reg_id").mapInPandas(_keys_once, "reg_id string").join(history, "reg_id").select(*TAGGED.names)
-    return live.unionByName(fetched).mapInArrow(_local_top, TAGGED).groupBy("reg_id").transformWithState(
+    return live.unionByName(fetched).mapInPandas(_local_top, PACKED).groupBy("entry").transformWithState(
         P.LatestVersionJoin(idle_ms=idle_ms), DETAIL_CHANGE, "Append", "EventTime")
 
 
@@ -165,9 +163,8 @@ def write_after_restarts(log: BatchLog) -> Callable[[DataFrame, int], None]:
 
 def latest_levy_changes(levy_messages: DataFrame) -> DataFrame:
     """Streaming changelog of the latest live levy version per registration (no history)."""
-    live = _versioned(tag_levy(decode.levy_changes(levy_messages)))
-    records = live.mapInArrow(_local_top, TAGGED)
-    return records.groupBy("reg_id").transformWithState(
+    records = tag_levy(decode.levy_changes(levy_messages)).mapInPandas(_local_top, PACKED)
+    return records.groupBy("entry").transformWithState(
         P.LatestVersionJoin(emit="levy"), LEVY_CHANGE, "Append", "None")
 
 
@@ -211,18 +208,18 @@ def _archives(spark: SparkSession, folder: str):
 
 
 def run_detail_stream(spark: SparkSession, folder: str, run: str, idle_ms: int | None = None,
-                      max_files: int | None = None, compact_every: int | None = None,
+                      max_files: int | None = None, compact_every: int | None = None, entries: int | None = None,
                       write: Callable[[DataFrame, int], None] | None = None) -> BatchLog:
     """Run the detail stream into the changelog table ``{run}/detail_changes``; returns that table.
 
     Messages that cannot be decoded go to ``{run}/cdc_rejects``, by a stream of their own. With
     ``compact_every`` the changelog is compacted after each so many micro-batches. ``write`` replaces
-    the function that stores a micro-batch in the changelog.
+    the function that stores a micro-batch in the changelog. ``entries`` is that of :func:`detail_changes`.
     """
     levy_msgs, payer_msgs = _topic_streams(spark, folder, max_files)
     run_available(rejected_messages(levy_msgs, payer_msgs).writeStream.format("parquet")
                   .option("path", f"{run}/cdc_rejects").option("checkpointLocation", f"{run}/checkpoints/rejects"))
-    changes = detail_changes(levy_msgs, payer_msgs, *_archives(spark, folder), idle_ms=idle_ms)
+    changes = detail_changes(levy_msgs, payer_msgs, *_archives(spark, folder), idle_ms=idle_ms, entries=entries)
     log = BatchLog(f"{run}/detail_changes", DETAIL_CHANGE)
     write = write or (log.writer() if idle_ms is None else write_after_restarts(log))
 
@@ -254,7 +251,8 @@ def levy_detail_stream_job(spark: SparkSession, folder: str, run: str | None = N
 
 def levy_detail_stream_ttl_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """The detail stream with registrations forgotten after 12 to 16 hours idle; returns its replay."""
-    log = run_detail_stream(spark, folder, run or run_folder(spark, "levy_detail_stream_ttl"), idle_ms=DETAIL_IDLE_MS)
+    log = run_detail_stream(spark, folder, run or run_folder(spark, "levy_detail_stream_ttl"), idle_ms=DETAIL_IDLE_MS,
+                            entries=STATE_ENTRIES)
     return changelog.replay(log.read(spark), S.DETAIL_COLUMNS)
 
 

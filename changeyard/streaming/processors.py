@@ -4,7 +4,8 @@ Each processor keeps, per key, only what the result needs (the top sequence
 and its records, a flag, or a few counters) and emits the difference between
 the key's result before and after a micro-batch: withdrawn rows tagged ``D``
 and added rows tagged ``I``. Replaying the emitted rows therefore gives the
-batch answer over everything read so far, whatever the batching.
+batch answer over everything read so far, whatever the batching. Many keys
+share a state entry (see :func:`changeyard.streaming.runner.state_entry`).
 """
 
 from __future__ import annotations
@@ -27,29 +28,10 @@ PAYER_SIDE = "P"
 # Record fields kept per side, besides the key (reg_id) and the sequence.
 LEVY_RECORD = ("tax_amount", "item_code", "levy_id", "etl_date", "op")
 PAYER_RECORD = ("taxpayer_id", "etl_date", "op")
-_RECORD = {LEVY_SIDE: LEVY_RECORD, PAYER_SIDE: PAYER_RECORD}
-_VERSIONS = "levy_seq long, levy string, payer_seq long, payer string, published boolean, expires long"
 
 #: Marks a registration of which nothing is known any more, so that what was published of it has to be looked up.
 RESTART = "R"
 
-
-def _encode(records) -> str:
-    return json.dumps(sorted([[None if v is None else str(v) for v in r] for r in records],
-                             key=lambda r: [(x is None, x or "") for x in r]))
-
-
-def _decode_levy(r):
-    return (None if r[0] is None else Decimal(r[0]),) + tuple(r[1:])
-
-
-def _decode(side: str, text: str) -> set:
-    rows = json.loads(text)
-    if side == LEVY_SIDE:
-        return {_decode_levy(r) for r in rows}
-    return {tuple(r) for r in rows}
-
-
 DETAIL_OUT = ("taxpayer_id", "reg_id", "tax_amount", "levy_id", "item_code", "change")
 LEVY_OUT = ("tax_amount", "item_code", "levy_id", "reg_id", "etl_date", "op", "seq", "change")
 
@@ -64,30 +46,42 @@ def _amount(text: str | None) -> Decimal | None:
     return None if text is None else Decimal(text)
 
 
-def _row(names, values) -> Row:
-    return Row(**dict(zip(names, values)))
+class Versions:
+    """The latest versions of one registration: for each side the highest sequence and the distinct records there."""
+
+    def __init__(self, stored: dict | None = None):
+        stored = stored or {}
+        self.seq = {LEVY_SIDE: stored.get("levy_seq"), PAYER_SIDE: stored.get("payer_seq")}
+        self.records = {LEVY_SIDE: {tuple(r) for r in stored.get("levy", ())},
+                        PAYER_SIDE: {tuple(r) for r in stored.get("payer", ())}}
+        self.published, self.expires = stored.get("published", False), stored.get("expires")
 
+    def add(self, side: str, seq: int, record: tuple) -> None:
+        top = self.seq[side]
+        if top is None or seq > top:
+            self.seq[side], self.records[side] = seq, {record}
+        elif seq == top:
+            self.records[side].add(record)
 
-def _emit_diff(old: Counter, new: Counter, make_row) -> Iterator[Row]:
-    for row, n in (old - new).items():
-        for _ in range(n):
-            yield make_row(row, DELETE)
-    for row, n in (new - old).items():
-        for _ in range(n):
-            yield make_row(row, INSERT)
+    def stored(self, reg_id: str) -> dict:
+        levy, payer = (sorted(self.records[side], key=lambda r: [(x is None, x or "") for x in r]) for side in (LEVY_SIDE, PAYER_SIDE))
+        return {"reg_id": reg_id, "levy_seq": self.seq[LEVY_SIDE], "levy": levy, "payer_seq": self.seq[PAYER_SIDE],
+                "payer": payer, "published": self.published, "expires": self.expires}
 
 
 class LatestVersionJoin(StatefulProcessor):
     """Latest versions per registration on the levy and payer sides, and their join.
 
-    Input rows, grouped by ``reg_id``: ``side`` ('L' or 'P'), ``seq``,
-    ``arrived_ms`` and the record fields of that side. Per side the state is
-    the highest sequence seen (whatever the flag, so a deleted registration
-    keeps hiding older versions) and the distinct records at that sequence.
+    Input rows, grouped by ``entry``: ``entry, records``, a JSON list of
+    ``[arrived_ms, seq, [side, reg_id, ...]]``, with ``side`` 'L' or 'P' and the
+    record fields of that side as texts. Per side the state is the highest sequence seen (whatever the flag,
+    so a deleted registration keeps hiding older versions) and the distinct
+    records at that sequence. The registrations of an entry are stored
+    together, as JSON.
 
-    Archived history comes as the initial state: one row per registration
-    with ``levy_seq``, ``levy``, ``payer_seq`` and ``payer``, the records as
-    JSON. Nothing is emitted for a registration before its first live change.
+    Archived history comes as the initial state: one row per entry with
+    ``versions``, that same JSON. Nothing is emitted for a registration before
+    its first live change.
 
     ``emit="detail"`` emits the detail rows ``taxpayer_id, reg_id,
     tax_amount, levy_id, item_code, change``: every pair of a live payer
@@ -95,8 +89,9 @@ class LatestVersionJoin(StatefulProcessor):
     records themselves: ``tax_amount, item_code, levy_id, reg_id, etl_date,
     op, seq, change``.
 
-    With ``idle_ms`` a timer deletes a registration's state once the stream's
-    time is that far past its last change, whether it comes back or not. A
+    With ``idle_ms`` a registration is deleted from the state once the stream's
+    time is that far past its last change, whether it comes back or not. An
+    entry has one timer, for the first of its registrations to go. A
     registration without state first emits a row of only its ``reg_id`` and
     the change ``RESTART``.
     """
@@ -109,50 +104,67 @@ class LatestVersionJoin(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.versions = handle.getValueState("versions", _VERSIONS)
+        self.versions = handle.getValueState("versions", "versions string, timer long")
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        row = initialState
-        self.versions.update((row["levy_seq"], row["levy"], row["payer_seq"], row["payer"], False, None))
-
-    def _output(self, reg_id, levy, payer) -> Counter:
-        live_levy = [r for r in levy[1] if r[4] == LIVE_OP]
+        self.versions.update((initialState["versions"], None))
+
+    def _load(self) -> tuple[dict[str, dict], int | None]:
+        text, timer = self.versions.get() or ("[]", None)
+        return {v["reg_id"]: v for v in json.loads(text)}, timer
+
+    def _store(self, known: dict[str, dict], timer: int | None, fired: bool = False) -> None:
+        """Write the entry, with its timer set to the first registration that expires."""
+        first = min((v["expires"] for v in known.values() if v.get("expires") is not None), default=None)
+        if first != timer:
+            if timer is not None and not fired:
+                self.handle.deleteTimer(timer)
+            if first is not None:
+                self.handle.registerTimer(first)
+        if known:
+            self.versions.update((json.dumps(list(known.values())), first))
+        else:
+            self.versions.clear()
+
+    def _output(self, reg_id: str, of: Versions) -> Counter:
+        live_levy = [r for r in of.records[LEVY_SIDE] if r[4] == LIVE_OP]
         if self.names == LEVY_OUT:
-            return Counter((r[0], r[1], r[2], reg_id, r[3], r[4], levy[0]) for r in live_levy)
-        return Counter((p[0], reg_id, r[0], r[2], r[1]) for p in payer[1] if p[2] == LIVE_OP for r in live_levy)
+            return Counter((_amount(r[0]), r[1], r[2], reg_id, r[3], r[4], of.seq[LEVY_SIDE]) for r in live_levy)
+        return Counter((p[0], reg_id, _amount(r[0]), r[2], r[1]) for p in of.records[PAYER_SIDE] if p[2] == LIVE_OP for r in live_levy)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        reg_id, stored = key[0], self.versions.get()
-        levy_seq, levy, payer_seq, payer, published, expires = stored or (None, "[]", None, "[]", False, None)
-        old = {LEVY_SIDE: (levy_seq, _decode(LEVY_SIDE, levy)), PAYER_SIDE: (payer_seq, _decode(PAYER_SIDE, payer))}
-        new, last = dict(old), None
-        for r in rows:
-            side, seq = r["side"], r["seq"]
-            if r["arrived_ms"] is not None:
-                last = max(last or 0, r["arrived_ms"])
-            record, (top, records) = tuple(r[f] for f in _RECORD[side]), new[side]
-            if top is None or seq > top:
-                new[side] = (seq, {record})
-            elif seq == top and record not in records:
-                new[side] = (seq, records | {record})
-        if self.idle_ms is not None and last is not None and (expires is None or last + self.idle_ms > expires):
-            if expires is not None:
-                self.handle.deleteTimer(expires)
-            expires = last + self.idle_ms
-            self.handle.registerTimer(expires)
-        texts = [text if new[side] is old[side] else _encode(new[side][1])
-                 for side, text in ((LEVY_SIDE, levy), (PAYER_SIDE, payer))]
-        state = (new[LEVY_SIDE][0], texts[0], new[PAYER_SIDE][0], texts[1], True, expires)
-        if stored is None or state != tuple(stored):
-            self.versions.update(state)
-        if self.idle_ms is not None and stored is None:
-            yield _row(self.names, [reg_id if n == "reg_id" else RESTART if n == "change" else None for n in self.names])
-        before = self._output(reg_id, old[LEVY_SIDE], old[PAYER_SIDE]) if published else Counter()
-        after = self._output(reg_id, new[LEVY_SIDE], new[PAYER_SIDE])
-        yield from _emit_diff(before, after, lambda row, change: _row(self.names, row + (change,)))
+        known, timer = self._load()
+        touched: dict[str, Versions] = {}
+        for arrived_ms, seq, (side, reg_id, *record) in _records(rows):
+            new = touched.get(reg_id)
+            if new is None:
+                new = touched[reg_id] = Versions(known.get(reg_id))
+            new.add(side, seq, tuple(record))
+            if self.idle_ms is not None and arrived_ms is not None:
+                new.expires = max(new.expires or 0, arrived_ms + self.idle_ms)
+        before, changed = {}, False
+        for reg_id, new in touched.items():
+            before[reg_id] = known.get(reg_id)
+            new.published = True
+            known[reg_id] = new.stored(reg_id)
+            changed = changed or known[reg_id] != before[reg_id]
+        if changed:
+            self._store(known, timer)
+        out = Row(*self.names)
+        for reg_id, new in touched.items():
+            old = before[reg_id]
+            if self.idle_ms is not None and old is None:
+                yield out(*(reg_id if n == "reg_id" else RESTART if n == "change" else None for n in self.names))
+            shown = self._output(reg_id, Versions(old)) if old and old.get("published") else Counter()
+            now = self._output(reg_id, new)
+            for rows_, change in ((shown - now, DELETE), (now - shown, INSERT)):
+                for row in rows_.elements():
+                    yield out(*row, change)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        self.versions.clear()
+        known, timer = self._load()
+        now = max(expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentWatermarkInMs() - 1)
+        self._store({r: v for r, v in known.items() if v.get("expires") is None or v["expires"] > now}, timer, fired=True)
         return iter([])
 
     def close(self) -> None:

@@ -29,6 +29,31 @@ def entries(spark, checkpoint, variable, operator=0):
             .load(checkpoint).collect())
 
 
+def test_registrations_share_entries(spark, folder, tmp_path):
+    run = str(tmp_path / "run")
+    land_changes(spark, folder, "levy_changes", 0, [f"{i}.00,10101,L,R{i},20260301,I,5" for i in range(KEYS)])
+    log = cdc.run_detail_stream(spark, folder, run)
+    assert rows_of(changelog.replay(log.read(spark), ["reg_id", "tax_amount"])) == {(f"R{i}", i): 1 for i in range(KEYS)}
+    state = entries(spark, f"{run}/checkpoints/detail", "versions")
+    assert len(state) <= STATE_ENTRIES and sum(len(json.loads(r.value[0])) for r in state) == KEYS
+    totals = cdc.BatchLog(f"{run}/totals", cdc.TOTAL_CHANGE)
+    cdc.run_total_stream(spark, log, run, totals.writer())
+    assert rows_of(changelog.replay(totals.read(spark), S.TOTAL_COLUMNS)) == {("T", KEYS * (KEYS - 1) // 2): 1}
+
+
+def test_registrations_of_one_entry_are_forgotten_one_by_one(spark, folder, tmp_path):
+    """R1 is idle for a day while R2 goes on, and comes back."""
+    run = str(tmp_path / "run")
+    steps = [(0, "R1", 120, {"R1": 120}, {"R1"}), (24, "R2", 7, {"R1": 120, "R2": 7}, {"R2"}),
+             (25, "R1", 130, {"R1": 130, "R2": 7}, {"R1", "R2"})]
+    for offset, (hours, reg_id, amount, want, remembered) in enumerate(steps):
+        land_changes(spark, folder, "levy_changes", offset, [f"{amount}.00,10101,L,{reg_id},20260301,I,{offset + 5}"], hours)
+        log = cdc.run_detail_stream(spark, folder, run, idle_ms=cdc.DETAIL_IDLE_MS, entries=1)
+        assert rows_of(changelog.replay(log.read(spark), ["reg_id", "tax_amount"])) == {row: 1 for row in want.items()}
+        (state,) = entries(spark, f"{run}/checkpoints/detail", "versions")
+        assert {v["reg_id"] for v in json.loads(state.value[0])} == remembered
+
+
 def test_levies_of_one_registration_are_dealt_out(spark, folder, tmp_path):
     """All wait in several entries, and all are withdrawn when the payer change arrives."""
     run = str(tmp_path / "run")
