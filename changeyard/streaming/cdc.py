@@ -15,7 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +31,8 @@ from changeyard.plans.warehouse import (LEVY_ARCHIVE_TABLE, LEVY_TOPIC_TABLE, PA
 from changeyard.sources.messages import landed_message_stream
 from changeyard.sources.tables import read_table
 from changeyard.streaming import processors as P
-from changeyard.streaming.runner import STATE_ENTRIES, as_record, by_entry, join_records, run_available, state_entry, use_rocksdb_state
+from changeyard.streaming.runner import (STATE_ENTRIES, as_record, by_entry, gathered, join_records, run_available,
+                                         state_entry, use_rocksdb_state)
 from changeyard.streaming.sinks import BatchLog, PartedTable
 from changeyard.workspace import run_folder
 
@@ -50,6 +54,9 @@ TOTAL_CHANGE = T.StructType(list(S.PAYER_TOTAL.fields) + [T.StructField("change"
 #: How long a registration may be idle before it is forgotten, and how far the stream's time trails its newest message.
 DETAIL_IDLE_MS, DETAIL_DELAY = 12 * 3600 * 1000, "2 hours"
 
+#: Stands for the arrival of rows that have none.
+NEVER = np.iinfo(np.int64).min
+
 #: Consecutive offsets of a topic partition that share one state entry.
 OFFSET_RUN = 65_536
 
@@ -74,19 +81,31 @@ def tag_payer(payer: DataFrame, entries: int | None = STATE_ENTRIES) -> DataFram
     return _tagged(payer, P.PAYER_SIDE, P.PAYER_RECORD, entries)
 
 
-def _local_top(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of each batch of rows, only those at the top sequence of their side and registration, joined for each state entry.
+def _local_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each large batch of rows, only those at the top sequence of their side and registration, joined for each state entry.
 
     A row below that can never be a latest version, so dropping it early is
     exact; it bounds what a hot registration sends through the shuffle. The
     rows that stay carry the last arrival of all.
     """
-    for rows in batches:
-        groups = rows.groupby(["side", "reg_id"], sort=False)
-        last, top = groups["arrived_ms"].transform("max"), groups["seq"].transform("max") == rows["seq"]
-        rows = rows.assign(arrived_ms=last)[top].drop_duplicates(["record"])
-        arrived = ["null" if pd.isna(ms) else int(ms) for ms in rows["arrived_ms"]]
-        yield join_records(rows.assign(record=[f"[{ms},{seq},{record}]" for ms, seq, record in zip(arrived, rows["seq"], rows["record"])]))
+    for rows in gathered(batches):
+        if not rows.num_rows:
+            continue
+        registration = rows["reg_id"].chunk(0).dictionary_encode()
+        group = registration.indices.to_numpy() * 2 + pc.equal(rows["side"], P.LEVY_SIDE).to_numpy()
+        seq, arrived = rows["seq"].to_numpy(), rows["arrived_ms"].fill_null(NEVER).to_numpy()
+        top, last = (np.full(2 * len(registration.dictionary), NEVER) for _ in range(2))
+        np.maximum.at(top, group, seq)
+        np.maximum.at(last, group, arrived)
+        kept = np.flatnonzero(top[group] == seq)
+        # Equal records that are left have the same sequence, so one of them will do.
+        record = rows["record"].chunk(0).take(pa.array(kept)).dictionary_encode()
+        kept = kept[np.unique(record.indices.to_numpy(), return_index=True)[1]]
+        ms = last[group[kept]]
+        texts = pc.binary_join_element_wise(
+            "[", pa.array(ms, mask=ms == NEVER).cast(pa.string()).fill_null("null"), ",", pa.array(seq[kept]).cast(pa.string()), ",",
+            record.dictionary, "]", "")
+        yield join_records(rows["entry"].chunk(0).take(pa.array(kept)), texts)
 
 
 def _keys_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,11 +153,11 @@ def detail_changes(levy_messages: DataFrame, payer_messages: DataFrame, levy_arc
             .unionByName(tag_payer(decode.decode_payer_messages(payer_messages).where("reason is null"), entries)))
     history = tag_levy(levy_archive, entries).unionByName(tag_payer(payer_archive, entries))
     if idle_ms is None:
-        return live.mapInPandas(_local_top, PACKED).groupBy("entry").transformWithState(
+        return live.mapInArrow(_local_top, PACKED).groupBy("entry").transformWithState(
             P.LatestVersionJoin(), DETAIL_CHANGE, "Append", "None", initialState=latest_history(history).groupBy("entry"))
     live = live.withColumn("arrived", F.timestamp_millis("arrived_ms")).withWatermark("arrived", DETAIL_DELAY).drop("arrived")
     fetched = live.select("reg_id").mapInPandas(_keys_once, "reg_id string").join(history, "reg_id").select(*TAGGED.names)
-    return live.unionByName(fetched).mapInPandas(_local_top, PACKED).groupBy("entry").transformWithState(
+    return live.unionByName(fetched).mapInArrow(_local_top, PACKED).groupBy("entry").transformWithState(
         P.LatestVersionJoin(idle_ms=idle_ms), DETAIL_CHANGE, "Append", "EventTime")
 
 
@@ -163,7 +182,7 @@ def write_after_restarts(log: BatchLog) -> Callable[[DataFrame, int], None]:
 
 def latest_levy_changes(levy_messages: DataFrame) -> DataFrame:
     """Streaming changelog of the latest live levy version per registration (no history)."""
-    records = tag_levy(decode.levy_changes(levy_messages)).mapInPandas(_local_top, PACKED)
+    records = tag_levy(decode.levy_changes(levy_messages)).mapInArrow(_local_top, PACKED)
     return records.groupBy("entry").transformWithState(
         P.LatestVersionJoin(emit="levy"), LEVY_CHANGE, "Append", "None")
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
 
 import numpy as np
@@ -46,6 +46,16 @@ def _amount(text: str | None) -> Decimal | None:
     return None if text is None else Decimal(text)
 
 
+def _difference(before: list[tuple], after: list[tuple]) -> tuple[Iterable[tuple], Iterable[tuple]]:
+    """The rows that ``before`` has more often than ``after``, and the other way round."""
+    if before == after:
+        return (), ()
+    if len(before) < 2 and len(after) < 2:
+        return before, after
+    old, new = Counter(before), Counter(after)
+    return (old - new).elements(), (new - old).elements()
+
+
 class Versions:
     """The latest versions of one registration: for each side the highest sequence and the distinct records there."""
 
@@ -64,7 +74,9 @@ class Versions:
             self.records[side].add(record)
 
     def stored(self, reg_id: str) -> dict:
-        levy, payer = (sorted(self.records[side], key=lambda r: [(x is None, x or "") for x in r]) for side in (LEVY_SIDE, PAYER_SIDE))
+        # As lists, as they come back from JSON, so that an unchanged registration is equal to its stored self.
+        levy, payer = ([list(r) for r in (records if len(records) < 2 else sorted(records, key=lambda r: [(x is None, x or "") for x in r]))]
+                       for records in (self.records[LEVY_SIDE], self.records[PAYER_SIDE]))
         return {"reg_id": reg_id, "levy_seq": self.seq[LEVY_SIDE], "levy": levy, "payer_seq": self.seq[PAYER_SIDE],
                 "payer": payer, "published": self.published, "expires": self.expires}
 
@@ -126,11 +138,11 @@ class LatestVersionJoin(StatefulProcessor):
         else:
             self.versions.clear()
 
-    def _output(self, reg_id: str, of: Versions) -> Counter:
+    def _output(self, reg_id: str, of: Versions) -> list[tuple]:
         live_levy = [r for r in of.records[LEVY_SIDE] if r[4] == LIVE_OP]
         if self.names == LEVY_OUT:
-            return Counter((_amount(r[0]), r[1], r[2], reg_id, r[3], r[4], of.seq[LEVY_SIDE]) for r in live_levy)
-        return Counter((p[0], reg_id, _amount(r[0]), r[2], r[1]) for p in of.records[PAYER_SIDE] if p[2] == LIVE_OP for r in live_levy)
+            return [(_amount(r[0]), r[1], r[2], reg_id, r[3], r[4], of.seq[LEVY_SIDE]) for r in live_levy]
+        return [(p[0], reg_id, _amount(r[0]), r[2], r[1]) for p in of.records[PAYER_SIDE] if p[2] == LIVE_OP for r in live_levy]
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         known, timer = self._load()
@@ -155,10 +167,11 @@ class LatestVersionJoin(StatefulProcessor):
             old = before[reg_id]
             if self.idle_ms is not None and old is None:
                 yield out(*(reg_id if n == "reg_id" else RESTART if n == "change" else None for n in self.names))
-            shown = self._output(reg_id, Versions(old)) if old and old.get("published") else Counter()
-            now = self._output(reg_id, new)
-            for rows_, change in ((shown - now, DELETE), (now - shown, INSERT)):
-                for row in rows_.elements():
+            if old == known[reg_id]:
+                continue
+            shown = self._output(reg_id, Versions(old)) if old and old.get("published") else []
+            for rows_, change in zip(_difference(shown, self._output(reg_id, new)), (DELETE, INSERT)):
+                for row in rows_:
                     yield out(*row, change)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:

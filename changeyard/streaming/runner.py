@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +16,9 @@ from changeyard.workspace import ship_package
 #: State entries that the keys of a stateful stream share. A checkpoint keeps the number it began with.
 STATE_ENTRIES = 256
 
+#: Size of the rows that a task looks at together before it sends them to their state entries.
+GATHERED_BYTES = 32 * 1024 * 1024
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -42,20 +47,37 @@ def as_record(*columns: str | Column) -> Column:
     return F.to_json(F.array(*(F.col(c).cast("string") if isinstance(c, str) else c.cast("string") for c in columns))).alias("record")
 
 
-def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        yield join_records(rows)
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """``batches`` put together to tables of about ``GATHERED_BYTES``, so that more rows of a key meet."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= GATHERED_BYTES:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held = []
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def join_records(entry: pa.Array, record: pa.Array) -> pa.RecordBatch:
+    """One row for each distinct ``entry``, with every ``record`` of it in one JSON list ``records``."""
+    numbered = entry.dictionary_encode()
+    number = numbered.indices.to_numpy()
+    ends = np.cumsum(np.bincount(number, minlength=len(numbered.dictionary)))
+    lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), record.take(pa.array(np.argsort(number, kind="stable"))))
+    records = pc.binary_join_element_wise("[", pc.binary_join(lists, ","), "]", "")
+    return pa.RecordBatch.from_arrays([numbered.dictionary, records], names=["entry", "records"])
 
 
-def join_records(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row for each ``entry`` of ``rows``, with every ``record`` of it in one JSON list ``records``."""
-    joined = rows.groupby("entry", sort=False)["record"].agg(",".join)
-    return pd.DataFrame({"entry": joined.index, "records": "[" + joined.astype(object) + "]"})
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in gathered(batches):
+        if rows.num_rows:
+            yield join_records(rows["entry"].chunk(0), rows["record"].chunk(0))
 
 
 def by_entry(rows: DataFrame) -> DataFrame:
-    """Rows of ``entry`` and ``record``, joined within each batch of rows, so that a processor gets few of them."""
-    return rows.mapInPandas(_joined, "entry string, records string")
+    """Rows of ``entry`` and ``record``, joined within large batches of rows, so that a processor gets few of them."""
+    return rows.mapInArrow(_joined, "entry string, records string")
 
 
 def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 import pytest
 
 from changeyard import schemas as S
@@ -74,3 +75,17 @@ def test_amounts_and_users_share_entries(spark, tmp_path):
     assert counts.read(spark).first().pair_count == KEYS
     for operator, variable in ((0, "sums"), (1, "counts")):
         assert 0 < len(entries(spark, f"{run}/checkpoints/counts", variable, operator)) <= STATE_ENTRIES
+
+
+def test_versions_of_several_batches_are_reduced_together():
+    """A task sends one row for an entry, with the top sequence of all its batches and the last arrival."""
+    def batch(*rows):
+        kind = pa.schema([("entry", pa.string()), ("side", pa.string()), ("reg_id", pa.string()), ("seq", pa.int64()),
+                          ("arrived_ms", pa.int64()), ("record", pa.string())])
+        return pa.RecordBatch.from_pylist([dict(zip(kind.names, row)) for row in rows], schema=kind)
+
+    batches = [batch(("1", "L", "R", 4, 90, '"old"'), ("1", "P", "R", 1, None, '"payer"')), batch(),
+               batch(("1", "L", "R", 5, 70, '"a"'), ("1", "L", "R", 5, 80, '"a"'), ("1", "L", "R", 5, 60, '"b"'), ("2", "L", "S", 1, 10, '"c"'))]
+    (joined,) = cdc._local_top(iter(batches))
+    found = {row["entry"]: sorted(json.loads(row["records"]), key=str) for row in joined.to_pylist()}
+    assert found == {"1": [[90, 5, "a"], [90, 5, "b"], [None, 1, "payer"]], "2": [[10, 1, "c"]]}
