@@ -36,6 +36,15 @@ def number(parts: Column, i: int, type_name: str) -> Column:
     return F.trim(field(parts, i)).try_cast(type_name)
 
 
+def _with_fields(messages: DataFrame) -> DataFrame:
+    """Messages with all fields of their line as ``_fields``.
+
+    They pass through ``explode``, whose output is computed once for each line.
+    As a plain expression the line would be split again for every condition on its fields.
+    """
+    return messages.withColumn("_fields", F.explode(F.array(split_fields(F.col("value")))))
+
+
 def _reason(value: Column, parts: Column, n_fields: int, numbers: Sequence[Column]) -> Column:
     bad = None
     for c in numbers:
@@ -54,11 +63,11 @@ def decode_levy_messages(messages: DataFrame) -> DataFrame:
     ``tax_amount,item_code,levy_id,reg_id,etl_date,op,seq``; the amount and
     the sequence are trimmed and typed, the other fields are kept exactly.
     """
-    parts = split_fields(F.col("value"))
+    parts = F.col("_fields")
     amount = number(parts, 0, "decimal(18,2)")
     seq = number(parts, 6, "bigint")
-    return messages.select(
-        "*",
+    return _with_fields(messages).select(
+        *messages.columns,
         amount.alias("tax_amount"),
         field(parts, 1).alias("item_code"),
         field(parts, 2).alias("levy_id"),
@@ -76,10 +85,10 @@ def decode_payer_messages(messages: DataFrame) -> DataFrame:
     Fields are ``taxpayer_id,reg_id,etl_date,op,seq``; only the sequence is
     typed, the other fields are kept exactly.
     """
-    parts = split_fields(F.col("value"))
+    parts = F.col("_fields")
     seq = number(parts, 4, "bigint")
-    return messages.select(
-        "*",
+    return _with_fields(messages).select(
+        *messages.columns,
         field(parts, 0).alias("taxpayer_id"),
         field(parts, 1).alias("reg_id"),
         field(parts, 2).alias("etl_date"),

@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -108,13 +107,20 @@ def _local_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield join_records(rows["entry"].chunk(0).take(pa.array(kept)), texts)
 
 
-def _keys_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each registration of an input partition once."""
-    seen: set[str] = set()
-    for pdf in batches:
-        new = set(pdf["reg_id"]) - seen
-        seen |= new
-        yield pd.DataFrame({"reg_id": list(new)}, dtype=object)
+def _keys_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each registration of a large batch of rows once."""
+    for rows in gathered(batches):
+        yield pa.RecordBatch.from_arrays([pc.unique(rows["reg_id"])], names=["reg_id"])
+
+
+def touched_registrations(rows: DataFrame) -> DataFrame:
+    """The registrations of ``rows``, which may be a stream, as ``reg_id``.
+
+    Those that many input partitions have in common are brought together first,
+    or else the history of each would be fetched for every one of these partitions.
+    """
+    kind = "reg_id string"
+    return rows.select("reg_id").mapInArrow(_keys_once, kind).repartition("reg_id").mapInArrow(_keys_once, kind)
 
 
 def latest_history(history: DataFrame) -> DataFrame:
@@ -156,7 +162,7 @@ def detail_changes(levy_messages: DataFrame, payer_messages: DataFrame, levy_arc
         return live.mapInArrow(_local_top, PACKED).groupBy("entry").transformWithState(
             P.LatestVersionJoin(), DETAIL_CHANGE, "Append", "None", initialState=latest_history(history).groupBy("entry"))
     live = live.withColumn("arrived", F.timestamp_millis("arrived_ms")).withWatermark("arrived", DETAIL_DELAY).drop("arrived")
-    fetched = live.select("reg_id").mapInPandas(_keys_once, "reg_id string").join(history, "reg_id").select(*TAGGED.names)
+    fetched = touched_registrations(live).join(history, "reg_id").select(*TAGGED.names)
     return live.unionByName(fetched).mapInArrow(_local_top, PACKED).groupBy("entry").transformWithState(
         P.LatestVersionJoin(idle_ms=idle_ms), DETAIL_CHANGE, "Append", "EventTime")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from changeyard.operators import lookup
 from changeyard.operators.versions import latest_versions
 from changeyard.plans import warehouse
+from changeyard.streaming import cdc
 from tests.conftest import table_folder
 
 
@@ -72,3 +73,14 @@ def test_levies_of_a_hot_registration_are_dealt_out(spark, eager_splits):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(t["count"] for t in tasks) == 20_001
     assert max(t["count"] for t in tasks) < 10_000
+
+
+def test_each_line_is_split_once(spark):
+    for job in (warehouse.levy_decode_job, warehouse.payer_decode_job):
+        plan = job(spark, table_folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("split(") == 1
+
+
+def test_history_is_fetched_once_for_a_registration_of_many_partitions(spark):
+    rows = spark.range(0, 400, 1, 8).select(F.concat(F.lit("R"), F.col("id") % 5).alias("reg_id"))
+    assert sorted(r.reg_id for r in cdc.touched_registrations(rows).collect()) == ["R0", "R1", "R2", "R3", "R4"]
