@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,8 +28,10 @@ from changeyard.workspace import run_folder
 
 #: Documents of one file, about.
 FILE_DOCUMENTS = 4096
-#: Documents encoded together as one segment.
+#: Documents of one segment.
 SEGMENT_DOCUMENTS = 256
+#: Size of the texts that are encoded together, about.
+ENCODED_BYTES = 8 * 1024 * 1024
 
 NO_ID = np.iinfo(np.int64).min
 HEADER, PARTS = 5, ("<i8", "<u4", "<u4", "<u8", "<u8")
@@ -52,6 +55,15 @@ def segments(file) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         yield doc_ids, lengths, simple8b.decode(packed, first_words, kept, length)
 
 
+def text_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about ``ENCODED_BYTES`` of ``text``, so that a word many documents share is looked up once."""
+    size = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
+    run = (np.cumsum(size) - size) // ENCODED_BYTES
+    borders = [*np.unique(run, return_index=True)[1].tolist(), batch.num_rows]
+    for start, end in zip(borders, borders[1:]):
+        yield batch.slice(start, end - start)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
     """Writes the ids of ``docs`` under ``folder`` in ascending ``doc_id`` order (null last), and lists the files.
 
@@ -68,13 +80,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         store.create_dir(root)
         name, documents, tokens = f"{number:06d}-{uuid.uuid4().hex}.tokens", 0, 0
         with store.open_output_stream(f"{root}/{name}") as out:
-            for batch in batches:
-                for at in range(0, batch.num_rows, SEGMENT_DOCUMENTS):
-                    part = batch.slice(at, SEGMENT_DOCUMENTS)
-                    texts = [np.append(ids, np.uint32(end_id)) for ids in encoder.encode(part["text"].to_pylist())]
-                    lengths = [len(ids) for ids in texts]
-                    out.write(segment(part["doc_id"].fill_null(NO_ID).to_numpy(), lengths, np.concatenate(texts)))
-                    documents, tokens = documents + len(texts), tokens + sum(lengths)
+            for run in (run for batch in batches for run in text_runs(batch)):
+                doc_ids = run["doc_id"].fill_null(NO_ID).to_numpy()
+                texts = encoder.encode(run["text"].to_pylist())
+                for at in range(0, len(texts), SEGMENT_DOCUMENTS):
+                    part = [np.append(ids, np.uint32(end_id)) for ids in texts[at:at + SEGMENT_DOCUMENTS]]
+                    lengths = [len(ids) for ids in part]
+                    out.write(segment(doc_ids[at:at + SEGMENT_DOCUMENTS], lengths, np.concatenate(part)))
+                    documents, tokens = documents + len(part), tokens + sum(lengths)
         if documents:
             yield pa.RecordBatch.from_pylist(
                 [{"number": number, "path": f"{folder}/{name}", "documents": documents, "tokens": tokens}])

@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -93,3 +94,12 @@ def test_token_files_round_trip(spark, tmp_path, monkeypatch):
     for r in rows:
         assert r.start == at and np.frombuffer(r.ids, "<u4").tolist() == [*ids_of(TEXTS[3 if r.doc_id is None else r.doc_id]), 2]
         at += r.n_tokens
+
+
+def test_texts_are_encoded_in_large_runs(monkeypatch):
+    """Many short documents go together; long ones are kept apart."""
+    monkeypatch.setattr(token_files, "ENCODED_BYTES", 1000)
+    batch = pa.RecordBatch.from_pylist([{"text": t} for t in [None, *["a"] * 900, "b" * 3000, "c", ""]])
+    runs = list(token_files.text_runs(batch))
+    assert [r.num_rows for r in runs] == [902, 2] and pa.Table.from_batches(runs).to_pylist() == batch.to_pylist()
+    assert list(token_files.text_runs(batch.slice(0, 0))) == []
