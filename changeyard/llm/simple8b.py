@@ -28,12 +28,15 @@ def _blocks(values: np.ndarray) -> np.ndarray:
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(words, first word of each block, numbers kept aside) for an array of unsigned numbers."""
     padded = _blocks(np.asarray(values, np.uint64))
-    column = np.arange(BLOCK, dtype=np.int16)
     selector = np.full((len(padded), BLOCK), ESCAPE, np.int8)
     for number, count in reversed(list(enumerate(COUNTS))):
-        wide = np.where(padded[:, :BLOCK] >> np.uint64(60 // count), column, np.int16(2 * BLOCK))
-        next_wide = np.minimum.accumulate(wide[:, ::-1], axis=1)[:, ::-1]
-        selector[next_wide - column >= count] = number
+        # Grows from "this number is narrow enough" to "this one and the next ones are", as many as the word holds.
+        narrow, run = (padded < np.uint64(1 << 60 // count)).ravel(), 1
+        while run < count:
+            step = min(run, count - run)
+            narrow, run = narrow[:-step] & narrow[step:], run + step
+        narrow = np.append(narrow, np.zeros(padded.size - len(narrow), bool)).reshape(padded.shape)[:, :BLOCK]
+        np.copyto(selector, number, where=narrow)
     # Every block takes its next word at the same time, until all are used up.
     width = np.array([*COUNTS, 1])
     opens = np.zeros((len(padded), BLOCK), bool)
@@ -47,8 +50,9 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = chosen.astype(np.uint64) << np.uint64(60)
     for number, count in enumerate(COUNTS):
         own = np.flatnonzero(chosen == number)
-        slots = padded[row[own, None], start[own, None] + np.arange(count)]
-        words[own] |= np.bitwise_or.reduce(slots << (np.arange(count) * (60 // count)).astype(np.uint64), axis=1)
+        if len(own):
+            slots = padded.ravel()[row[own] * padded.shape[1] + start[own] + np.arange(count)[:, None]]
+            words[own] |= np.bitwise_or.reduce(slots << (np.arange(count) * (60 // count)).astype(np.uint64)[:, None], axis=0)
     own = np.flatnonzero(chosen == ESCAPE)
     words[own] |= np.arange(len(own), dtype=np.uint64)
     return words, np.searchsorted(row, np.arange(len(padded))).astype(np.uint32), padded[row[own], start[own]]
@@ -64,10 +68,12 @@ def decode(words: np.ndarray, first_words: np.ndarray, aside: np.ndarray, length
     start = np.cumsum(width) - width
     start -= start[first_words.astype(np.int64)][block]
     padded = np.zeros((len(first_words), BLOCK + max(COUNTS)), np.uint64)
+    place = block * padded.shape[1] + start
     for number, count in enumerate(COUNTS):
         own, bits = np.flatnonzero(chosen == number), 60 // count
-        slots = words[own, None] >> (np.arange(count) * bits).astype(np.uint64)
-        padded[block[own, None], start[own, None] + np.arange(count)] = slots & np.uint64((1 << bits) - 1)
+        if len(own):
+            slots = words[own] >> (np.arange(count) * bits).astype(np.uint64)[:, None]
+            padded.ravel()[place[own] + np.arange(count)[:, None]] = slots & np.uint64((1 << bits) - 1)
     own = np.flatnonzero(chosen == ESCAPE)
-    padded[block[own], start[own]] = aside[(words[own] & np.uint64((1 << 60) - 1)).astype(np.int64)]
+    padded.ravel()[place[own]] = aside[(words[own] & np.uint64((1 << 60) - 1)).astype(np.int64)]
     return padded[:, :BLOCK].ravel()[:length]

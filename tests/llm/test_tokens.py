@@ -103,3 +103,17 @@ def test_texts_are_encoded_in_large_runs(monkeypatch):
     runs = list(token_files.text_runs(batch))
     assert [r.num_rows for r in runs] == [902, 2] and pa.Table.from_batches(runs).to_pylist() == batch.to_pylist()
     assert list(token_files.text_runs(batch.slice(0, 0))) == []
+
+
+def test_a_word_is_asked_for_once_whatever_ends_it(monkeypatch):
+    """Punctuation after a word does not make it a new one; inside an added token it stays where it is."""
+    encoder, asked = TextEncoder(PATH), []
+    look_up = encoder._look_up
+    monkeypatch.setattr(encoder, "_look_up", lambda pieces: asked.extend(pieces) or look_up(pieces))
+    # Made up for the test.
+    texts = ["so quillet, quillet. quillet?! (quillet) quillet's", "a quillet; <|endoftext|>. é... ... 12% 汉字. it's' ' x\x1c. .",
+             "so\nso quillet.\nquillet\n\n\nso, a\t\nso a\r\nso\n. .\n.\n<|endoftext|>\nso",
+             "a \nso"]
+    for _ in range(2):
+        assert [e.tolist() for e in encoder.encode(texts)] == [ids_of(t) for t in texts]
+    assert asked.count("quillet") == 1 and not {"quillet,", "quillet.", "quillet?!", "quillet;"} & set(asked)
